@@ -82,7 +82,7 @@ class Warehouse:
 
     def exists(self, spec: TableSpec | str) -> bool:
         name = spec if isinstance(spec, str) else spec.name
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def drop(self, spec: TableSpec | str) -> None:
         """Drop a table; it must exist."""
