@@ -5,9 +5,9 @@ Plain Parquet tables keep no versions, so the warehouse records them itself:
 * ``load_log`` gets one row per successful write: table, ``load_id`` (the
   commit time in microseconds, so it grows with time), ``committed_at``,
   ``operation`` (``overwrite``, ``append`` or ``replace``), the rows written,
-  the dates those rows cover, the dates a ``replace`` rewrote and the number
-  of data files the write produced. A failed load writes nothing, so it
-  leaves no row.
+  the dates those rows cover, the dates a ``replace`` rewrote, the number
+  of data files the write produced and, for a streamed micro-batch, its
+  source marker. A failed load writes nothing, so it leaves no row.
 * ``<table>_history`` (optional, append-only, partitioned by ``load_id``)
   holds the rows each load wrote. A ``replace`` records the full new content
   of every date it rewrote.
@@ -40,6 +40,7 @@ LOAD_LOG_COLUMNS = (
     ("max_date", "STRING"),
     ("files", "BIGINT"),
     ("replaced_dates", "ARRAY<STRING>"),
+    ("source", "STRING"),
 )
 
 
@@ -56,6 +57,7 @@ class LoadRecord:
     max_date: str | None = None
     files: int | None = None
     replaced_dates: tuple[str | None, ...] = ()
+    source: str | None = None
 
 
 def history_name(spec: TableSpec) -> str:
@@ -96,13 +98,14 @@ def record_load(wh: Warehouse, record: LoadRecord) -> None:
         record.max_date,
         record.files,
         list(record.replaced_dates),
+        record.source,
     )
     wh.spark.createDataFrame([row], schema).write.insertInto(wh.qualified(LOAD_LOG))
 
 
 def record_history(wh: Warehouse, spec: TableSpec, rows: DataFrame, load_id: int) -> None:
     """Append the rows one load wrote to the table's history, under its load id."""
-    if not wh.keep_history:
+    if not wh.keep_history or not wh.exists(history_name(spec)):
         return
     target = wh.qualified(history_name(spec))
     ordered = wh.spark.table(target).columns
@@ -115,6 +118,12 @@ def load_log(wh: Warehouse) -> DataFrame:
     return wh.spark.table(wh.qualified(LOAD_LOG))
 
 
+def recorded(wh: Warehouse, table: str, source: str) -> bool:
+    """True when a write of ``table`` from ``source`` is already in the load log."""
+    log = load_log(wh)
+    return not log.where((F.col("table_name") == table) & (F.col("source") == source)).isEmpty()
+
+
 def list_loads(wh: Warehouse, table: str | None = None) -> DataFrame:
     """One row per successful write (of one table, or of every table)."""
     log = load_log(wh)

@@ -77,6 +77,7 @@ def commit(
     write: Callable[[], None],
     touched_dates: list[str | None] | None = None,
     history_rows: Callable[[], DataFrame] | None = None,
+    source: str | None = None,
 ) -> LoadRecord:
     """Run ``write`` from the staged rows, then record history and the load log.
 
@@ -112,6 +113,7 @@ def commit(
         max_date=stats["hi"] if dated else None,
         files=len(after - before),
         replaced_dates=tuple(touched_dates or ()) if operation == "replace" else (),
+        source=source,
     )
     record_load(wh, record)
     return record
