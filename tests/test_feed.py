@@ -83,7 +83,7 @@ def test_csv_files_and_line_table_give_the_same_rows(spark, scratch):
     from_files = read_feed_csv(spark, f"{scratch}/landing").withColumn(
         "file_path", F.regexp_extract("file_path", "(landing/.*)$", 1)
     )
-    from_lines = scan_feed(feed_lines(spark)).drop("line_no")
+    from_lines = scan_feed(feed_lines(spark)).drop("line_no", "file_date", "file_hour")
     assert sorted(from_files.collect()) == sorted(from_lines.collect())
     day = read_feed_csv(spark, f"{scratch}/landing", FileSelection.hour_of("2023-11-25", 1))
     assert day.count() == 2

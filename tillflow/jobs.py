@@ -51,7 +51,7 @@ def _enriched(raw: RawZone) -> DataFrame:
 
 def scan_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Typed rows of every selected landing file, with the file they came from."""
-    return _feed(RawZone(spark, raw_dir)).drop("line_no")
+    return _feed(RawZone(spark, raw_dir)).drop("line_no", "file_date", "file_hour")
 
 
 def select_all_files(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions import event_timestamp, file_date
+from tillflow.functions import event_timestamp, file_date, file_hour
 from tillflow.operators.dedup import one_row_per_key
 from tillflow.operators.joins import join_bounded
 
@@ -46,9 +46,19 @@ def account_lookup(clients: DataFrame) -> DataFrame:
     )
 
 
+def name_date(rows: DataFrame) -> Column:
+    """The date in each row's file name: the scan's per-file column when present."""
+    return F.col("file_date") if "file_date" in rows.columns else file_date("file_path")
+
+
+def name_hour(rows: DataFrame) -> Column:
+    """The hour in each row's file name: the scan's per-file column when present."""
+    return F.col("file_hour") if "file_hour" in rows.columns else file_hour("file_path")
+
+
 def with_event_time(rows: DataFrame) -> DataFrame:
     """Replace ``date`` by the file-name date and add ``datetime_ts``."""
-    return rows.withColumn("date", file_date("file_path")).withColumn(
+    return rows.withColumn("date", name_date(rows)).withColumn(
         "datetime_ts", event_timestamp("date", "hour", "minute")
     )
 

@@ -16,7 +16,6 @@ from tillflow.functions import (
     clock_fault,
     empty_to_null,
     file_date,
-    file_hour,
     format_clock,
     is_iso_date,
     iso_date,
@@ -27,6 +26,8 @@ from tillflow.operators.dedup import distinct_rows, repeated_keys
 from tillflow.operators.enrich import (
     account_lookup,
     enrich,
+    name_date,
+    name_hour,
     unknown_client_reason,
     with_event_time,
 )
@@ -44,7 +45,7 @@ def event_clock_text(rows: DataFrame) -> DataFrame:
     return rows.select(
         "file_path",
         "transaction_id",
-        format_clock(file_date("file_path"), "hour", "minute").alias("clock_text"),
+        format_clock(name_date(rows), "hour", "minute").alias("clock_text"),
     )
 
 
@@ -72,7 +73,7 @@ def wrong_row_dates(data_lines: DataFrame) -> DataFrame:
         "transaction_id",
         empty_to_null("date").alias("row_date_text"),
         iso_date("date").alias("row_date"),
-        file_date("file_path").alias("file_date"),
+        name_date(data_lines).alias("file_date"),
     )
     return rows.where(
         F.col("file_date").isNotNull()
@@ -87,7 +88,7 @@ def misfiled_rows(rows: DataFrame) -> DataFrame:
             "file_path",
             "transaction_id",
             F.col("hour").alias("row_hour"),
-            file_hour("file_path").alias("file_hour"),
+            name_hour(rows).alias("file_hour"),
         )
         .where(F.col("file_hour").isNotNull() & F.col("row_hour").isNotNull())
         .where(F.col("row_hour") != F.col("file_hour"))
@@ -186,7 +187,7 @@ def feed_quality_report(lines: DataFrame, clients: DataFrame) -> DataFrame:
     with_header = classified.join(headers, "file_path", "left").withColumn(
         "is_data", F.col("is_content") & (F.col("line_no") > F.col("header_line"))
     )
-    fdate = file_date("file_path")
+    fdate = F.col("file_date")
     bad_int = sum(
         (_filled(c) & plain_int(c).isNull()).cast("int") for c in ("hour", "minute", "quantity")
     )

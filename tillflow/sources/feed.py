@@ -132,24 +132,28 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     text = line_text()
     return (
         lines.withColumn("is_comment", text.startswith("#"))
-        .withColumn("is_blank", text.rlike("^ *$"))
+        .withColumn("is_blank", F.trim(text) == "")
         .withColumn("is_content", ~F.col("is_comment") & ~F.col("is_blank"))
     )
 
 
 def header_lines(classified: DataFrame) -> DataFrame:
-    """One row per file with content: its header's line number."""
+    """One row per file with content: its header's line number and the date
+    and hour written in its name (computed once per file, not per row)."""
     return (
         classified.where("is_content")
         .groupBy("file_path")
         .agg(F.min("line_no").alias("header_line"))
+        .withColumn("file_date", file_date("file_path"))
+        .withColumn("file_hour", file_hour("file_path"))
     )
 
 
 def feed_data_lines(lines: DataFrame, selection: FileSelection | None = None) -> DataFrame:
     """The data lines of the selected files, fields still as text.
 
-    Columns: ``file_path``, ``line_no`` and the eight field columns.
+    Columns: ``file_path``, ``line_no``, ``file_date``, ``file_hour`` (from
+    the file's name) and the eight field columns.
     """
     classified = classify_lines(select_lines(lines, selection))
     headers = bounded(header_lines(classified))
@@ -157,7 +161,7 @@ def feed_data_lines(lines: DataFrame, selection: FileSelection | None = None) ->
         classified.where("is_content")
         .join(headers, "file_path")
         .where(F.col("line_no") > F.col("header_line"))
-        .select("file_path", "line_no", *FEED_FIELDS)
+        .select("file_path", "line_no", "file_date", "file_hour", *FEED_FIELDS)
     )
 
 
@@ -171,7 +175,8 @@ def scan_feed(
 ) -> DataFrame:
     """Typed transaction rows of the selected files, each with its source file.
 
-    Columns: ``file_path``, ``line_no``, then the declared transaction fields.
+    Columns: ``file_path``, ``line_no``, ``file_date``, ``file_hour``, then the
+    declared transaction fields.
     """
     return bind_feed(feed_data_lines(lines, selection))
 
