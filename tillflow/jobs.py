@@ -146,6 +146,20 @@ def bad_clock_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.bad_clock_rows(_feed(RawZone(spark, raw_dir)))
 
 
+def unknown_product_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Feed rows whose product id is missing or absent from the product extract."""
+    raw = RawZone(spark, raw_dir)
+    products = product_rows(raw.product_lines()).select("id")
+    return reports.unknown_dimension_rows(_feed(raw), "product_id", products, "product")
+
+
+def unknown_store_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Feed rows whose store id is missing or absent from the store extract."""
+    raw = RawZone(spark, raw_dir)
+    stores = store_rows(raw.store_lines()).select("id")
+    return reports.unknown_dimension_rows(_feed(raw), "store_id", stores, "store")
+
+
 def landing_manifest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every landing file with its line counts, header line and name date."""
     return file_manifest(RawZone(spark, raw_dir).feed_lines(), None)

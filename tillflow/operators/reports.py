@@ -242,6 +242,22 @@ def client_join_fanout(client_rows: DataFrame, feed_rows: DataFrame) -> DataFram
     ).select("client_id", "extract_rows", "feed_rows")
 
 
+def unknown_dimension_rows(rows: DataFrame, key: str, dimension_ids: DataFrame, what: str) -> DataFrame:
+    """Feed rows whose ``key`` is NULL or not an id of the dimension, with the reason.
+
+    ``dimension_ids`` holds one column ``id``; its distinct ids are counted
+    and broadcast only when few enough, otherwise the anti-join shuffles.
+    """
+    known = bounded(dimension_ids.select(F.col("id").alias(key)).where(F.col(key).isNotNull()).distinct())
+    missing = rows.join(known, key, "left_anti")
+    return missing.select(
+        "file_path",
+        "transaction_id",
+        key,
+        F.when(F.col(key).isNull(), F.lit("null_key")).otherwise(F.lit(f"unknown_{what}")).alias("reason"),
+    )
+
+
 def conflicting_product_rows(product_rows: DataFrame) -> DataFrame:
     """Product ids left on several rows after removing exact repeats."""
     return repeated_keys(distinct_rows(product_rows), ["id"], "versions")
