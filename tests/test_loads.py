@@ -119,6 +119,19 @@ def test_dedup_ignores_the_stamp_and_keeps_the_earliest(spark, with_clients):
     assert wh.read(TRANSACTIONS).count() == 5
 
 
+def test_dedup_of_chosen_dates_leaves_other_dates(spark, with_clients):
+    wh = with_clients
+    lines = feed_lines(spark)
+    loads.load_transactions_daily(wh, lines, "2023-11-25", committed_at=at(1))
+    loads.load_transactions_daily(wh, lines, "2023-11-25", committed_at=at(2))
+    other = feed_lines(spark, {"landing/transactions_2023-11-20_3.csv": "h\nz;001;2023-11-20;3;0;10;1;1\n"})
+    loads.load_transactions_daily(wh, other, "2023-11-20", committed_at=at(3))
+    loads.load_transactions_daily(wh, other, "2023-11-20", committed_at=at(4))
+    reload.dedup_transactions(wh, committed_at=at(5), dates=["2023-11-25"])
+    per_date = {r.date: r.n for r in wh.read(TRANSACTIONS).groupBy("date").agg(F.count("*").alias("n")).collect()}
+    assert per_date == {"2023-11-25": 5, "2023-11-20": 2}
+
+
 def test_replace_day_removes_hours_no_longer_present(spark, with_clients):
     wh = with_clients
     old = feed_lines(spark, {"landing/transactions_2023-11-25_3.csv": "h\nold;001;2023-11-25;3;0;10;1;1\n"})

@@ -225,9 +225,12 @@ def read_as_of(wh: Warehouse, spec: TableSpec, instant: dt.datetime | str) -> Da
         .groupBy("replaced_date")
         .agg(F.max("load_id").alias("replaced_by"))
     )
+    # The loads are few (one row per write), so their ids are a literal list
+    # that prunes the history to their partitions.
+    kept_ids = [r["load_id"] for r in kept.collect()]
     history = wh.spark.table(wh.qualified(history_name(spec)))
     visible = (
-        history.join(bounded(kept), "load_id", "left_semi")
+        history.where(F.col("load_id").isin(kept_ids))
         .join(
             bounded(replaced),
             history["date"].eqNullSafe(F.col("replaced_date")),

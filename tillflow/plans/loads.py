@@ -86,19 +86,25 @@ def commit(
     """
     rows = wh.spark.table(staged)
     dated = "date" in spec.column_names
-    stats = rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        *([F.min("date").alias("lo"), F.max("date").alias("hi")] if dated else []),
-    ).first()
-    # Files are counted in the partitions the write touched (the whole table
-    # for an overwrite); file names are unique, so new names are new files.
-    if not dated or operation == "overwrite":
+    if dated:
+        # One small aggregate gives the count, the date bounds and the dates
+        # the write touches (one row per date in the batch).
+        per_date = rows.groupBy("date").agg(F.count(F.lit(1)).alias("n")).collect()
+        n = sum(r["n"] for r in per_date)
+        known = [r["date"] for r in per_date if r["date"] is not None]
+        lo, hi = (min(known), max(known)) if known else (None, None)
+        batch_dates = [r["date"] for r in per_date]
+    else:
+        n, lo, hi, batch_dates = rows.count(), None, None, None
+    # Files are counted in the partitions the write touched; file names are
+    # unique, so names not there before are the files this write produced.
+    # An overwrite replaces every file, so all files after it are its own.
+    if operation == "overwrite" or not dated:
+        before: set[str] = set()
         scope = None
-    elif operation == "replace":
-        scope = touched_dates
     else:
-        scope = [r["date"] for r in rows.select("date").distinct().collect()]
-    before = _files(wh, spec, scope)
+        scope = touched_dates if operation == "replace" else batch_dates
+        before = _files(wh, spec, scope)
     write()
     after = _files(wh, spec, scope)
     load_id = load_id_of(committed_at)
@@ -108,9 +114,9 @@ def commit(
         load_id=load_id,
         committed_at=committed_at,
         operation=operation,
-        row_count=stats["n"],
-        min_date=stats["lo"] if dated else None,
-        max_date=stats["hi"] if dated else None,
+        row_count=n,
+        min_date=lo,
+        max_date=hi,
         files=len(after - before),
         replaced_dates=tuple(touched_dates or ()) if operation == "replace" else (),
         source=source,

@@ -109,9 +109,11 @@ def upsert_transactions(
             source_rows.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
         )
         replaced = target.join(source_ids, "transaction_id", "left_semi")
-        touched = bounded(source_rows.select("date").union(replaced.select("date")).distinct())
+        # The touched dates are few (the day's date and those of replaced ids).
+        touched = source_rows.select("date").union(replaced.select("date")).distinct()
         touched_dates = [r["date"] for r in touched.collect()]
-        in_touched = target.join(touched, target["date"].eqNullSafe(touched["date"]), "left_semi")
+        # A literal date filter prunes the target to the touched partitions.
+        in_touched = target.where(date_filter(touched_dates))
         kept = in_touched.join(source_ids, "transaction_id", "left_anti")
         new_content = kept.select(*TRANSACTIONS.column_names).unionByName(
             source_rows.select(*TRANSACTIONS.column_names)
@@ -125,24 +127,35 @@ def upsert_transactions(
             wh.drop_staged(merged)
 
 
-def dedup_transactions(wh: Warehouse, committed_at: dt.datetime | None = None) -> LoadRecord:
+def dedup_transactions(
+    wh: Warehouse,
+    committed_at: dt.datetime | None = None,
+    dates: list[str | None] | None = None,
+) -> LoadRecord:
     """Rewrite transactions without repeated rows, keeping each row's earliest stamp.
 
     Rows equal in every column but ``ingestion_ts`` (NULL equal to NULL)
     collapse to one. The aggregate shuffles on the whole row, so no date or
     hour lands in one task, and a map-side partial step collapses hot copies
-    before the shuffle. The result is staged before the table is overwritten.
+    before the shuffle. The result is staged before the table is written.
+
+    By default the whole table is rewritten. Given ``dates``, only those
+    dates' partitions are read and replaced; repeats never span dates, since
+    the date is part of the row. A table loaded twice on one day can then be
+    repaired without reading the rest.
     """
     ts = committed_at or now()
     create_audit_tables(wh)
-    deduped = (
-        wh.read(TRANSACTIONS)
-        .groupBy(*TRANSACTION_CONTENT)
-        .agg(F.min("ingestion_ts").alias("ingestion_ts"))
-    )
+    rows = wh.read(TRANSACTIONS)
+    if dates is not None:
+        rows = rows.where(date_filter(dates))
+    deduped = rows.groupBy(*TRANSACTION_CONTENT).agg(F.min("ingestion_ts").alias("ingestion_ts"))
     staged = wh.stage(deduped, TRANSACTIONS)
     try:
-        write = functools.partial(wh.overwrite, staged, TRANSACTIONS)
-        return commit(wh, TRANSACTIONS, staged, "overwrite", ts, write)
+        if dates is None:
+            write = functools.partial(wh.overwrite, staged, TRANSACTIONS)
+            return commit(wh, TRANSACTIONS, staged, "overwrite", ts, write)
+        write = functools.partial(wh.replace_dates, staged, dates)
+        return commit(wh, TRANSACTIONS, staged, "replace", ts, write, dates)
     finally:
         wh.drop_staged(staged)
