@@ -87,3 +87,18 @@ def test_csv_files_and_line_table_give_the_same_rows(spark, scratch):
     assert sorted(from_files.collect()) == sorted(from_lines.collect())
     day = read_feed_csv(spark, f"{scratch}/landing", FileSelection.hour_of("2023-11-25", 1))
     assert day.count() == 2
+
+
+def test_fields_bind_by_position_in_the_line_text(spark):
+    # A NULL before a filled field: the file's line is its non-NULL fields
+    # joined by ';', so the later fields move left, as a file reader sees them.
+    schema = "file_path string, line_no int, " + ", ".join(
+        f"{c} string" for c in ("transaction_id", "client_id", "date", "hour", "minute", "product_id", "quantity", "store_id")
+    )
+    rows = [
+        ("landing/transactions_2025-03-01_8.csv", 1, "h", None, None, None, None, None, None, None),
+        ("landing/transactions_2025-03-01_8.csv", 2, "t1", None, "2025-03-01", "8", "5", "p", "1", "s"),
+    ]
+    got = scan_feed(spark.createDataFrame(rows, schema)).first()
+    assert (got.client_id, got.date, got.hour, got.minute, got.product_id) == ("2025-03-01", None, 5, None, "1")
+    assert got.store_id is None

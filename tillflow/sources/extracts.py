@@ -9,7 +9,7 @@ integer becomes NULL instead of failing the read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,28 @@ from tillflow.functions import typed_field
 from tillflow.schemas import CLIENT_INPUT, PRODUCT_INPUT, STORE_INPUT
 
 
+def line_text(field_columns: list[str]) -> Column:
+    """A line's text: its non-NULL fields joined by ``;``."""
+    return F.concat_ws(";", *[F.col(c) for c in field_columns])
+
+
+def text_fields(lines: DataFrame, field_columns: list[str]) -> DataFrame:
+    """Re-read each line's fields from its text, by position.
+
+    A line table stores a line's fields in columns, NULL where the line ended.
+    The line itself is its non-NULL fields joined by ``;``; binding by
+    position means binding the pieces of that text, so a field after a NULL
+    takes the NULL's place, exactly as a reader of the file would see it.
+    """
+    text = "_line_text"
+    parts = F.split(F.col(text), ";", -1)
+    return (
+        lines.withColumn(text, line_text(field_columns))
+        .withColumns({c: F.get(parts, i) for i, c in enumerate(field_columns)})
+        .drop(text)
+    )
+
+
 def bind_fields(lines: DataFrame, schema: StructType, field_columns: list[str]) -> DataFrame:
     """Bind the text fields of ``lines`` by position to ``schema``.
 
@@ -36,7 +58,8 @@ def bind_fields(lines: DataFrame, schema: StructType, field_columns: list[str])
 
 def bind_extract(lines: DataFrame, schema: StructType) -> DataFrame:
     """An extract line table (one column per field, in file order) as typed rows."""
-    return bind_fields(lines, schema, list(lines.columns))
+    fields = list(lines.columns)
+    return bind_fields(text_fields(lines, fields), schema, fields)
 
 
 def client_rows(lines: DataFrame) -> DataFrame:

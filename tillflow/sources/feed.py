@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tillflow.functions import FEED_FILE_PREFIX, base_name, file_date, file_hour
 from tillflow.operators.joins import bounded
 from tillflow.schemas import FEED_FIELDS, TRANSACTION_INPUT
-from tillflow.sources.extracts import bind_fields
+from tillflow.sources.extracts import bind_fields, line_text, text_fields
 
 
 def _check_date(value: str | dt.date) -> str:
@@ -118,20 +118,17 @@ def select_lines(lines: DataFrame, selection: FileSelection | None) -> DataFrame
     return lines.where(selection.path_hint(path) & selection.matches(base_name(path)))
 
 
-def line_text(field_columns: list[str] = FEED_FIELDS) -> Column:
-    """A line's text: its non-NULL fields joined by ``;``."""
-    return F.concat_ws(";", *[F.col(c) for c in field_columns])
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_comment``, ``is_blank`` and ``is_content`` to feed lines.
 
     A comment line starts with ``#``; a blank line is empty or all spaces.
-    Content lines are the header and the data rows.
+    Content lines are the header and the data rows. The field columns are
+    re-read from the line's text by position (see ``text_fields``).
     """
-    text = line_text()
+    text = line_text(FEED_FIELDS)
     return (
-        lines.withColumn("is_comment", text.startswith("#"))
+        text_fields(lines, FEED_FIELDS)
+        .withColumn("is_comment", text.startswith("#"))
         .withColumn("is_blank", F.trim(text) == "")
         .withColumn("is_content", ~F.col("is_comment") & ~F.col("is_blank"))
     )

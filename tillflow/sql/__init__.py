@@ -17,7 +17,10 @@ def _read(name: str) -> str:
 
 def load(name: str) -> str:
     """The full SQL text of ``name``, with its included parts."""
-    text = _read(name)
+    return _compose(_read(name))
+
+
+def _compose(text: str) -> str:
     parts = []
     body = []
     for line in text.splitlines():
@@ -34,6 +37,12 @@ def load(name: str) -> str:
     return common + "\n" + query
 
 
+def with_parts(query: str, *parts: str) -> str:
+    """``query`` (SQL text) preceded by the named common parts."""
+    header = "\n".join(f"-- include: {p}" for p in parts)
+    return _compose(header + "\n" + query)
+
+
 def available() -> list[str]:
     return sorted(
         p.name[:-4]

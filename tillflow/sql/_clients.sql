@@ -1,7 +1,7 @@
 client_lines AS (
     SELECT nullif(id, '') AS id, nullif(name, '') AS name, nullif(job, '') AS job,
            nullif(email, '') AS email, nullif(account_id, '') AS account_id
-    FROM client_extract
+    FROM client_text
 ),
 clients AS (
     SELECT id, name, job, email, account_id FROM (

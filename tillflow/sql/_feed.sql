@@ -1,14 +1,21 @@
 lines AS (
-    SELECT *,
-        concat_ws(';', transaction_id, client_id, "date", "hour", "minute", product_id, quantity, store_id) AS line_text,
-        regexp_extract(file_path, '[^/]*$', 0) AS base_name
-    FROM txn_feed
+    SELECT file_path, line_no, line_text, regexp_extract(file_path, '[^/]*$', 0) AS base_name,
+        p[1] AS transaction_id, p[2] AS client_id, p[3] AS "date", p[4] AS "hour",
+        p[5] AS "minute", p[6] AS product_id, p[7] AS quantity, p[8] AS store_id
+    FROM (
+        SELECT file_path, line_no, line_text, string_split(line_text, ';') AS p
+        FROM (
+            SELECT file_path, line_no,
+                concat_ws(';', transaction_id, client_id, "date", "hour", "minute", product_id, quantity, store_id) AS line_text
+            FROM txn_feed
+        )
+    )
 ),
 classified AS (
     SELECT *,
         starts_with(line_text, '#') AS is_comment,
-        regexp_full_match(line_text, ' *') AS is_blank,
-        NOT starts_with(line_text, '#') AND NOT regexp_full_match(line_text, ' *') AS is_content,
+        trim(line_text, ' ') = '' AS is_blank,
+        NOT starts_with(line_text, '#') AND trim(line_text, ' ') <> '' AS is_content,
         starts_with(base_name, 'transactions_') AS selected,
         CASE WHEN regexp_full_match(base_name, 'transactions_([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{1,2})\.csv')
              THEN CAST(try_strptime(regexp_extract(base_name, 'transactions_([0-9]{4}-[0-9]{2}-[0-9]{2})_', 1), '%Y-%m-%d') AS DATE)

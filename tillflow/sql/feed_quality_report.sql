@@ -1,3 +1,4 @@
+-- include: _extracts
 -- include: _feed
 -- include: _clients
 WITH every_file_typed AS (

@@ -1,3 +1,4 @@
+-- include: _extracts
 -- include: _feed
 -- include: _clients
 SELECT file_date AS "date", "hour", count(*) AS transactions, count(DISTINCT account_id) AS accounts,

@@ -1,3 +1,4 @@
+-- include: _extracts
 -- include: _feed
 -- include: _clients
 SELECT file_path, transaction_id, client_id, file_date AS "date",
