@@ -102,3 +102,20 @@ def test_fields_bind_by_position_in_the_line_text(spark):
     got = scan_feed(spark.createDataFrame(rows, schema)).first()
     assert (got.client_id, got.date, got.hour, got.minute, got.product_id) == ("2025-03-01", None, 5, None, "1")
     assert got.store_id is None
+
+
+def test_extract_files_and_line_tables_give_the_same_rows(spark, scratch):
+    from tests.fixtures import CLIENTS_CSV, STORES_CSV, extract_lines
+    from tillflow.schemas import CLIENT_INPUT, STORE_INPUT
+    from tillflow.sources import client_rows, read_extract_csv, store_rows
+
+    for name, text, schema, bind in (
+        ("clients.csv", CLIENTS_CSV, CLIENT_INPUT, client_rows),
+        ("stores.csv", STORES_CSV, STORE_INPUT, store_rows),
+    ):
+        path = f"{scratch}/{name}"
+        with open(path, "w", encoding="utf-8") as handle:
+            handle.write(text)
+        from_file = read_extract_csv(spark, path, schema).collect()
+        from_lines = bind(extract_lines(spark, text)).collect()
+        assert sorted(map(tuple, from_file), key=repr) == sorted(map(tuple, from_lines), key=repr)

@@ -167,6 +167,10 @@ class Warehouse:
         """One row: the number of rows of a table."""
         return self.read(spec).agg(F.count(F.lit(1)).alias("row_count"))
 
+    def where_equals(self, spec: TableSpec, column: str, value) -> DataFrame:
+        """Whole rows of a table whose ``column`` equals ``value`` (NULL never matches)."""
+        return self.read(spec).where(F.col(column) == F.lit(value))
+
     def partition_row_counts(self, spec: TableSpec = TRANSACTIONS) -> DataFrame:
         """Rows per (date, hour) partition; a NULL value is its own partition."""
         return (
