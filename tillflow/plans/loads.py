@@ -38,7 +38,7 @@ from tillflow.plans.audit import (
     record_history,
     record_load,
 )
-from tillflow.plans.warehouse import Warehouse
+from tillflow.plans.warehouse import Staged, Warehouse
 from tillflow.schemas import CLIENTS, PRODUCTS, STORES, TRANSACTIONS, TableSpec
 from tillflow.sources.extracts import client_rows, product_rows, store_rows
 from tillflow.sources.feed import FileSelection, scan_feed, select_lines
@@ -71,7 +71,7 @@ def _files(wh: Warehouse, spec: TableSpec, dates: list[str | None] | None) -> se
 def commit(
     wh: Warehouse,
     spec: TableSpec,
-    staged: str,
+    staged: Staged,
     operation: str,
     committed_at: dt.datetime,
     write: Callable[[], None],
@@ -84,7 +84,7 @@ def commit(
     The history gets the staged rows, or ``history_rows()`` read after the
     write when the write keeps part of what it touches.
     """
-    rows = wh.spark.table(staged)
+    rows = wh.rows_of(staged)
     dated = "date" in spec.column_names
     if dated:
         # One small aggregate gives the count, the date bounds and the dates

@@ -14,6 +14,7 @@ write is conformed to the catalog's column order first.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from tillflow.session import session_conf, unique_suffix
 
 PARTITION_MODE = "spark.sql.sources.partitionOverwriteMode"
 
+# Rows to write: the name of a staged table, or a DataFrame read from one.
+Staged = Union[str, DataFrame]
+
 
 def sql_string(value: str | None) -> str:
     """A SQL literal for a partition value: quoted text, or NULL."""
@@ -119,29 +123,33 @@ class Warehouse:
     def drop_staged(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
+    def rows_of(self, staged: Staged) -> DataFrame:
+        """The rows of a staged table (by name) or of a DataFrame read from one."""
+        return self.spark.table(staged) if isinstance(staged, str) else staged
+
     # Writes ----------------------------------------------------------------
 
-    def _insert(self, staged: str, spec: TableSpec, overwrite: bool) -> None:
-        rows = self.conform(self.spark.table(staged), spec)
+    def _insert(self, staged: Staged, spec: TableSpec, overwrite: bool) -> None:
+        rows = self.conform(self.rows_of(staged), spec)
         if spec.partition_by:
             rows = rows.hint("rebalance", *spec.partition_by)
         rows.write.insertInto(self.name_of(spec), overwrite=overwrite)
 
-    def overwrite(self, staged: str, spec: TableSpec) -> None:
+    def overwrite(self, staged: Staged, spec: TableSpec) -> None:
         """Replace all rows, partitions absent from the input included."""
         with session_conf(self.spark, PARTITION_MODE, "static"):
             self._insert(staged, spec, overwrite=True)
 
-    def append(self, staged: str, spec: TableSpec) -> None:
+    def append(self, staged: Staged, spec: TableSpec) -> None:
         """Add rows without any duplicate check."""
         self._insert(staged, spec, overwrite=False)
 
-    def overwrite_partitions(self, staged: str, spec: TableSpec) -> None:
+    def overwrite_partitions(self, staged: Staged, spec: TableSpec) -> None:
         """Replace exactly the partitions present in the input; keep all others."""
         with session_conf(self.spark, PARTITION_MODE, "dynamic"):
             self._insert(staged, spec, overwrite=True)
 
-    def replace_dates(self, staged: str, dates: list[str | None], spec: TableSpec = TRANSACTIONS) -> None:
+    def replace_dates(self, staged: Staged, dates: list[str | None], spec: TableSpec = TRANSACTIONS) -> None:
         """Replace every partition of each date with the staged rows of that date.
 
         Hours no longer present are removed; other dates are untouched. A
@@ -149,13 +157,21 @@ class Warehouse:
         """
         target = self.name_of(spec)
         rest = [c for c in self.catalog_columns(spec) if c != "date"]
-        with session_conf(self.spark, PARTITION_MODE, "static"):
-            for day in dates:
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {target} PARTITION (date = {sql_string(day)}, hour) "
-                    f"SELECT {', '.join(f'`{c}`' for c in rest)} FROM {staged} "
-                    f"WHERE date <=> {sql_string(day)}"
-                )
+        source = staged
+        if not isinstance(staged, str):
+            source = f"staged_rows_{unique_suffix()}"
+            staged.createOrReplaceTempView(source)
+        try:
+            with session_conf(self.spark, PARTITION_MODE, "static"):
+                for day in dates:
+                    self.spark.sql(
+                        f"INSERT OVERWRITE TABLE {target} PARTITION (date = {sql_string(day)}, hour) "
+                        f"SELECT {', '.join(f'`{c}`' for c in rest)} FROM {source} "
+                        f"WHERE date <=> {sql_string(day)}"
+                    )
+        finally:
+            if source is not staged:
+                self.spark.catalog.dropTempView(source)
 
     # Reports over a table ----------------------------------------------------
 

@@ -82,12 +82,9 @@ class TransactionStream:
             rows = wh.spark.table(staged)
             has_account = F.col("account_id").isNotNull()
             for spec in todo:
-                part = wh.stage(rows.where(has_account if spec is TRANSACTIONS else ~has_account), spec)
-                try:
-                    write = functools.partial(wh.append, part, spec)
-                    commit(wh, spec, part, "append", committed_at, write, source=source)
-                finally:
-                    wh.drop_staged(part)
+                part = rows.where(has_account if spec is TRANSACTIONS else ~has_account)
+                write = functools.partial(wh.append, part, spec)
+                commit(wh, spec, part, "append", committed_at, write, source=source)
         finally:
             wh.drop_staged(staged)
 
