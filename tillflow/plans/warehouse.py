@@ -112,11 +112,9 @@ class Warehouse:
         """Write ``df`` (conformed to ``spec``'s columns) to a new staging table; return its name."""
         name = self.qualified(f"staging_{spec.name}_{unique_suffix()}")
         types = dict(spec.columns)
+        # Written as computed, without a shuffle: the copy into the target
+        # clusters the rows by partition, once.
         rows = df.select(*[F.col(c).cast(types[c]).alias(c) for c in spec.column_names])
-        if spec.partition_by:
-            # Cluster by partition so the copy into the target writes few files;
-            # rebalancing splits a hot hour over several tasks.
-            rows = rows.hint("rebalance", *spec.partition_by)
         rows.write.format("parquet").saveAsTable(name)
         return name
 
