@@ -32,6 +32,8 @@ from tillflow.operators.enrich import (
     with_event_time,
 )
 from tillflow.operators.joins import bounded, join_bounded
+from tillflow.schemas import FEED_FIELDS
+from tillflow.sources.extracts import text_fields
 from tillflow.sources.feed import (
     FEED_FILE_PREFIX,
     bind_feed,
@@ -184,8 +186,11 @@ def feed_quality_report(lines: DataFrame, clients: DataFrame) -> DataFrame:
     """
     classified = classify_lines(lines)
     headers = bounded(header_lines(classified))
-    with_header = classified.join(headers, "file_path", "left").withColumn(
-        "is_data", F.col("is_content") & (F.col("line_no") > F.col("header_line"))
+    with_header = text_fields(
+        classified.join(headers, "file_path", "left").withColumn(
+            "is_data", F.col("is_content") & (F.col("line_no") > F.col("header_line"))
+        ),
+        FEED_FIELDS,
     )
     fdate = F.col("file_date")
     bad_int = sum(

@@ -29,13 +29,18 @@ def text_fields(lines: DataFrame, field_columns: list[str]) -> DataFrame:
     The line itself is its non-NULL fields joined by ``;``; binding by
     position means binding the pieces of that text, so a field after a NULL
     takes the NULL's place, exactly as a reader of the file would see it.
+
+    Only a line with a NULL before a filled field reads differently from its
+    columns, so only such a line is split; every other line keeps its columns
+    as they are, which keeps the common path to plain column reads.
     """
-    text = "_line_text"
-    parts = F.split(F.col(text), ";", -1)
-    return (
-        lines.withColumn(text, line_text(field_columns))
-        .withColumns({c: F.get(parts, i) for i, c in enumerate(field_columns)})
-        .drop(text)
+    cols = [F.col(c) for c in field_columns]
+    gap = F.lit(False)
+    for before, after in zip(cols, cols[1:]):
+        gap = gap | (before.isNull() & after.isNotNull())
+    parts = F.split(line_text(field_columns), ";", -1)
+    return lines.withColumns(
+        {c: F.when(gap, F.get(parts, i)).otherwise(F.col(c)) for i, c in enumerate(field_columns)}
     )
 
 

@@ -122,13 +122,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_comment``, ``is_blank`` and ``is_content`` to feed lines.
 
     A comment line starts with ``#``; a blank line is empty or all spaces.
-    Content lines are the header and the data rows. The field columns are
-    re-read from the line's text by position (see ``text_fields``).
+    Content lines are the header and the data rows. The kind is read from the
+    line's text as stored; the field columns are left as they are and bound
+    by position later, on the data lines only (see ``text_fields``).
     """
     text = line_text(FEED_FIELDS)
     return (
-        text_fields(lines, FEED_FIELDS)
-        .withColumn("is_comment", text.startswith("#"))
+        lines.withColumn("is_comment", text.startswith("#"))
         .withColumn("is_blank", F.trim(text) == "")
         .withColumn("is_content", ~F.col("is_comment") & ~F.col("is_blank"))
     )
@@ -154,11 +154,13 @@ def feed_data_lines(lines: DataFrame, selection: FileSelection | None = None) ->
     """
     classified = classify_lines(select_lines(lines, selection))
     headers = bounded(header_lines(classified))
-    return (
+    data = (
         classified.where("is_content")
         .join(headers, "file_path")
         .where(F.col("line_no") > F.col("header_line"))
-        .select("file_path", "line_no", "file_date", "file_hour", *FEED_FIELDS)
+    )
+    return text_fields(data, FEED_FIELDS).select(
+        "file_path", "line_no", "file_date", "file_hour", *FEED_FIELDS
     )
 
 
