@@ -58,6 +58,28 @@ def require_accounts(enriched: DataFrame, where: str = "") -> None:
         raise MissingAccounts(missing, where)
 
 
+def require_accounts_by_date(enriched: DataFrame, where: str = "") -> dict[str | None, int]:
+    """The account check of a dated batch, returning its rows per date.
+
+    One aggregate (one row per date, reduced map-side) gives both the rows
+    a load log needs and the rows without an account; the load aborts,
+    with the count, when there are any.
+    """
+    per_date = (
+        enriched.groupBy("date")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("account_id").isNull()).alias("missing"),
+        )
+        .collect()
+    )
+    missing = sum(r["missing"] for r in per_date)
+    if missing:
+        log.error("%d transaction rows without an account%s", missing, f" in {where}" if where else "")
+        raise MissingAccounts(missing, where)
+    return {r["date"]: r["rows"] for r in per_date}
+
+
 def require_files(selected: DataFrame, description: str) -> None:
     """Fail with ``FileNotFoundError`` when a selection holds no landing file."""
     if selected.isEmpty():

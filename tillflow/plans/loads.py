@@ -26,7 +26,7 @@ from tillflow.functions import parse_latlng, whole_degrees
 from tillflow.operators.dedup import distinct_rows
 from tillflow.operators.enrich import ENRICHED_COLUMNS, clients_table_rows, enrich
 from tillflow.operators.quality import (
-    require_accounts,
+    require_accounts_by_date,
     require_files,
     require_table,
     warn_on_duplicate_ids,
@@ -61,13 +61,26 @@ def date_filter(dates: list[str | None]) -> Column:
     return cond
 
 
-def _files(wh: Warehouse, spec: TableSpec, dates: list[str | None] | None) -> set[str]:
-    table = wh.spark.table(wh.name_of(spec))
-    if dates is not None and "date" in spec.column_names:
-        table = table.where(date_filter(dates))
+def _files(wh: Warehouse, spec: TableSpec, dates: list[str | None]) -> set[str]:
+    """The data files of the given dates' partitions (a bounded listing)."""
+    table = wh.spark.table(wh.name_of(spec)).where(date_filter(dates))
     return set(table.inputFiles())
 
 
+def _file_count(wh: Warehouse, spec: TableSpec) -> int:
+    """The number of data files of a whole table, counted by the executors.
+
+    A whole table may hold millions of files, so their names never go to the
+    driver: each task reports the files it read, and only the count returns.
+    """
+    return (
+        wh.spark.table(wh.name_of(spec))
+        .select(F.col("_metadata.file_path").alias("file_path"))
+        .distinct()
+        .count()
+    )
+
+
 def commit(
     wh: Warehouse,
     spec: TableSpec,
@@ -78,35 +91,37 @@ def commit(
     touched_dates: list[str | None] | None = None,
     history_rows: Callable[[], DataFrame] | None = None,
     source: str | None = None,
+    rows_per_date: dict[str | None, int] | None = None,
 ) -> LoadRecord:
     """Run ``write`` from the staged rows, then record history and the load log.
 
     The history gets the staged rows, or ``history_rows()`` read after the
-    write when the write keeps part of what it touches.
+    write when the write keeps part of what it touches. ``rows_per_date``,
+    when the caller already has it (the account check computes it), saves
+    a pass over the staged rows.
     """
     rows = wh.rows_of(staged)
     dated = "date" in spec.column_names
     if dated:
-        # One small aggregate gives the count, the date bounds and the dates
-        # the write touches (one row per date in the batch).
-        per_date = rows.groupBy("date").agg(F.count(F.lit(1)).alias("n")).collect()
-        n = sum(r["n"] for r in per_date)
-        known = [r["date"] for r in per_date if r["date"] is not None]
+        if rows_per_date is None:
+            # One small aggregate: one row per date in the batch.
+            per_date = rows.groupBy("date").agg(F.count(F.lit(1)).alias("n")).collect()
+            rows_per_date = {r["date"]: r["n"] for r in per_date}
+        n = sum(rows_per_date.values())
+        known = [d for d in rows_per_date if d is not None]
         lo, hi = (min(known), max(known)) if known else (None, None)
-        batch_dates = [r["date"] for r in per_date]
+        batch_dates = list(rows_per_date)
     else:
         n, lo, hi, batch_dates = rows.count(), None, None, None
-    # Files are counted in the partitions the write touched; file names are
-    # unique, so names not there before are the files this write produced.
-    # An overwrite replaces every file, so all files after it are its own.
-    if operation == "overwrite" or not dated:
-        before: set[str] = set()
-        scope = None
-    else:
-        scope = touched_dates if operation == "replace" else batch_dates
-        before = _files(wh, spec, scope)
+    # An overwrite replaces every file, so every file after it is its own;
+    # they are counted by the executors. Other writes touch a few dates:
+    # file names are unique, so the names in those partitions that were not
+    # there before are the files this write produced.
+    scope = touched_dates if operation == "replace" else batch_dates
+    listed = dated and operation != "overwrite"
+    before = _files(wh, spec, scope) if listed else set()
     write()
-    after = _files(wh, spec, scope)
+    files = len(_files(wh, spec, scope) - before) if listed else _file_count(wh, spec)
     load_id = load_id_of(committed_at)
     record_history(wh, spec, history_rows() if history_rows else rows, load_id)
     record = LoadRecord(
@@ -117,7 +132,7 @@ def commit(
         row_count=n,
         min_date=lo,
         max_date=hi,
-        files=len(after - before),
+        files=files,
         replaced_dates=tuple(touched_dates or ()) if operation == "replace" else (),
         source=source,
     )
@@ -199,15 +214,20 @@ def transaction_batch(
     return _stamp(rows, committed_at)
 
 
-def stage_checked(wh: Warehouse, batch: DataFrame, description: str) -> str:
-    """Stage a transaction batch and abort (dropping it) if any row lacks an account."""
+def stage_checked(
+    wh: Warehouse, batch: DataFrame, description: str
+) -> tuple[str, dict[str | None, int]]:
+    """Stage a transaction batch and abort (dropping it) if any row lacks an account.
+
+    Returns the staged table's name and its rows per date.
+    """
     staged = wh.stage(batch, TRANSACTIONS)
     try:
-        require_accounts(wh.spark.table(staged), description)
+        rows_per_date = require_accounts_by_date(wh.spark.table(staged), description)
     except Exception:
         wh.drop_staged(staged)
         raise
-    return staged
+    return staged, rows_per_date
 
 
 def load_transactions(
@@ -222,13 +242,14 @@ def load_transactions(
         raise ValueError(f"unknown operation {operation!r}")
     ts = committed_at or now()
     batch = transaction_batch(wh, feed_lines, selection, ts)
-    staged = stage_checked(wh, batch, selection.describe())
+    staged, rows_per_date = stage_checked(wh, batch, selection.describe())
     try:
         wh.create_database()
         wh.create_table(TRANSACTIONS)
         create_audit_tables(wh)
         writer = wh.overwrite if operation == "overwrite" else wh.append
-        return commit(wh, TRANSACTIONS, staged, operation, ts, functools.partial(writer, staged, TRANSACTIONS))
+        write = functools.partial(writer, staged, TRANSACTIONS)
+        return commit(wh, TRANSACTIONS, staged, operation, ts, write, rows_per_date=rows_per_date)
     finally:
         wh.drop_staged(staged)
 

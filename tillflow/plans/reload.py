@@ -33,14 +33,11 @@ from tillflow.sources.feed import FileSelection
 
 
 def _day_batch(wh: Warehouse, feed_lines, run_date, committed_at):
+    """The day's checked batch: selection, staged table name and rows per date."""
     selection = FileSelection.day(run_date)
     batch = transaction_batch(wh, feed_lines, selection, committed_at)
-    return selection, stage_checked(wh, batch, selection.describe())
-
-
-def _dates_in(wh: Warehouse, staged: str) -> list[str | None]:
-    """The distinct dates of a staged batch (one per day it covers)."""
-    return [r["date"] for r in wh.spark.table(staged).select("date").distinct().collect()]
+    staged, rows_per_date = stage_checked(wh, batch, selection.describe())
+    return selection, staged, rows_per_date
 
 
 def reload_day_partitions(
@@ -48,9 +45,9 @@ def reload_day_partitions(
 ) -> LoadRecord:
     """Replace only the (date, hour) partitions present in the day's rows."""
     ts = committed_at or now()
-    _, staged = _day_batch(wh, feed_lines, run_date, ts)
+    _, staged, rows_per_date = _day_batch(wh, feed_lines, run_date, ts)
     try:
-        dates = _dates_in(wh, staged)
+        dates = list(rows_per_date)
         write = functools.partial(wh.overwrite_partitions, staged, TRANSACTIONS)
         # Logged as a replace of the touched dates; the history gets their
         # whole new content (kept hours included), read back after the write.
@@ -63,6 +60,7 @@ def reload_day_partitions(
             write,
             dates,
             history_rows=lambda: wh.read(TRANSACTIONS).where(date_filter(dates)),
+            rows_per_date=rows_per_date,
         )
     finally:
         wh.drop_staged(staged)
@@ -73,11 +71,11 @@ def replace_day(
 ) -> LoadRecord:
     """Replace everything stored for ``run_date`` with the day's rows."""
     ts = committed_at or now()
-    selection, staged = _day_batch(wh, feed_lines, run_date, ts)
+    selection, staged, rows_per_date = _day_batch(wh, feed_lines, run_date, ts)
     try:
-        dates = sorted(set(_dates_in(wh, staged)) | {selection.date}, key=lambda d: (d is None, d))
+        dates = sorted(set(rows_per_date) | {selection.date}, key=lambda d: (d is None, d))
         write = functools.partial(wh.replace_dates, staged, dates)
-        return commit(wh, TRANSACTIONS, staged, "replace", ts, write, dates)
+        return commit(wh, TRANSACTIONS, staged, "replace", ts, write, dates, rows_per_date=rows_per_date)
     finally:
         wh.drop_staged(staged)
 
@@ -100,7 +98,7 @@ def upsert_transactions(
     content, since a table cannot be overwritten from a query reading it.
     """
     ts = committed_at or now()
-    _, source = _day_batch(wh, feed_lines, run_date, ts)
+    _, source, _ = _day_batch(wh, feed_lines, run_date, ts)
     merged = None
     try:
         target = wh.read(TRANSACTIONS)

@@ -112,9 +112,14 @@ class Warehouse:
         """Write ``df`` (conformed to ``spec``'s columns) to a new staging table; return its name."""
         name = self.qualified(f"staging_{spec.name}_{unique_suffix()}")
         types = dict(spec.columns)
-        # Written as computed, without a shuffle: the copy into the target
-        # clusters the rows by partition, once.
         rows = df.select(*[F.col(c).cast(types[c]).alias(c) for c in spec.column_names])
+        if spec.partition_by:
+            # The one shuffle of a load: rows are clustered by the table's
+            # partition columns here, and adaptive execution splits a busy
+            # hour across tasks and merges quiet ones. Staged files are then
+            # few and sized for reading, and the copy into the target (and
+            # into the history) needs no second shuffle.
+            rows = rows.hint("rebalance", *spec.partition_by)
         rows.write.format("parquet").saveAsTable(name)
         return name
 
@@ -128,9 +133,9 @@ class Warehouse:
     # Writes ----------------------------------------------------------------
 
     def _insert(self, staged: Staged, spec: TableSpec, overwrite: bool) -> None:
+        # Staged rows are already clustered by partition (see ``stage``), so
+        # each task writes the files of a few partitions without a shuffle.
         rows = self.conform(self.rows_of(staged), spec)
-        if spec.partition_by:
-            rows = rows.hint("rebalance", *spec.partition_by)
         rows.write.insertInto(self.name_of(spec), overwrite=overwrite)
 
     def overwrite(self, staged: Staged, spec: TableSpec) -> None:
