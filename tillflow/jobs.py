@@ -110,6 +110,17 @@ def hourly_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.hourly_activity(_enriched(RawZone(spark, raw_dir)))
 
 
+def daily_store_units(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per date and store: rows, units sold and returned, and distinct accounts."""
+    return reports.daily_store_units(_enriched(RawZone(spark, raw_dir)))
+
+
+def store_hours_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows sold outside their store's opening hours, with the store's window."""
+    raw = RawZone(spark, raw_dir)
+    return reports.store_hours_violations(_feed(raw), store_rows(raw.store_lines()))
+
+
 def feed_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per landing file: line kinds and the faults a load meets."""
     raw = RawZone(spark, raw_dir)

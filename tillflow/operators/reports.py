@@ -170,6 +170,57 @@ def hourly_activity(enriched: DataFrame) -> DataFrame:
     )
 
 
+def daily_store_units(enriched: DataFrame) -> DataFrame:
+    """Per (date, store): rows, units sold, units returned and distinct accounts.
+
+    Units sold sum the positive quantities, units returned the sizes of the
+    negative ones (a positive number); both are 0 when there are none. A NULL
+    date or store forms its own group. The distinct accounts are counted by
+    Spark's two-step distinct aggregate, reduced map-side, so a walk-in card
+    on a tenth of the rows is collapsed inside each task before any shuffle.
+    """
+    q = F.col("quantity").cast("bigint")
+    return enriched.groupBy("date", "store_id").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("bigint").alias("units_sold"),
+        F.coalesce(F.sum(F.when(q < 0, -q)), F.lit(0)).cast("bigint").alias("units_returned"),
+        F.count_distinct("account_id").alias("accounts"),
+    )
+
+
+def store_opening_hours(store_rows: DataFrame) -> DataFrame:
+    """Per store id, the widest opening window its extract lines give.
+
+    ``opening`` is the earliest opening hour and ``closing`` the latest
+    closing hour over the store's lines (unreadable hours ignored). Stores
+    without a readable window, or whose window is empty, are left out.
+    """
+    return (
+        store_rows.where(F.col("id").isNotNull())
+        .groupBy(F.col("id").alias("store_id"))
+        .agg(F.min("opening").alias("opening"), F.max("closing").alias("closing"))
+        .where(F.col("opening") < F.col("closing"))
+    )
+
+
+def store_hours_violations(rows: DataFrame, store_rows: DataFrame) -> DataFrame:
+    """Rows with an event time whose hour falls outside their store's opening window.
+
+    A row is outside when its hour is before the opening hour or at or after
+    the closing hour. Such rows point at a till clock or at store data that
+    is wrong. The store windows (one row per store) are counted before they
+    are broadcast; rows of unknown stores or without a store are not listed.
+    """
+    hours = bounded(store_opening_hours(store_rows))
+    return (
+        with_event_time(rows)
+        .where(F.col("datetime_ts").isNotNull())
+        .join(hours, "store_id")
+        .where((F.col("hour") < F.col("opening")) | (F.col("hour") >= F.col("closing")))
+        .select("file_path", "transaction_id", "store_id", "date", "hour", "opening", "closing")
+    )
+
+
 def unknown_client_rows(enriched: DataFrame) -> DataFrame:
     """Linked rows without an account, with the reason, as a load gate reports them."""
     return enriched.where(F.col("account_id").isNull()).select(
