@@ -10,7 +10,12 @@ from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import TRANSACTIONS
 from tillflow.session import unique_suffix
 from tillflow.sources import scan_feed
-from tillflow.streaming.ingest import QUARANTINE, TransactionStream, start_transaction_stream
+from tillflow.streaming.ingest import (
+    QUARANTINE,
+    TransactionStream,
+    quarantine_summary,
+    start_transaction_stream,
+)
 
 
 @pytest.fixture()
@@ -57,6 +62,16 @@ def test_stream_resumes_and_takes_each_file_once(spark, wh, scratch):
     assert {r.operation for r in appends} == {"append"}
     assert sum(r.row_count for r in appends) == len(kept)
 
+    # t6 has a client id missing from the clients table, t7 a client without
+    # an account and t8 no client id.
+    summary = quarantine_summary(wh).collect()
+    assert sorted((r.reason, r.rows) for r in summary) == [
+        ("no_account", 1), ("null_key", 1), ("unknown_client", 1)
+    ]
+    held_loads = {r.load_id for r in audit.list_loads(wh, QUARANTINE.name).collect()}
+    assert {r.load_id for r in summary} <= held_loads
+    assert all(r.source.startswith("stream:") for r in summary)
+
 
 def test_replayed_batch_is_skipped(spark, wh):
     rows = scan_feed(feed_lines(spark)).drop("line_no", "file_date", "file_hour")
@@ -65,3 +80,15 @@ def test_replayed_batch_is_skipped(spark, wh):
     writer(rows, 0)
     assert wh.read(TRANSACTIONS).count() == 6
     assert wh.read(QUARANTINE).count() == 3
+    summary = quarantine_summary(wh).collect()
+    assert len({r.load_id for r in summary}) == 1
+    assert sum(r.rows for r in summary) == 3
+
+
+def test_held_rows_turn_linkable_once_the_client_is_known(spark, wh):
+    rows = scan_feed(feed_lines(spark)).drop("line_no", "file_date", "file_hour")
+    TransactionStream(wh, "late-clients")(rows, 0)
+    # The client extract now knows client 404 (made up for the test) with an account.
+    loads.load_clients(wh, extract_lines(spark, CLIENTS_CSV + "404;Dee;;;A4\n"))
+    reasons = {r.reason: r.rows for r in quarantine_summary(wh).collect()}
+    assert reasons == {"now_linked": 1, "no_account": 1, "null_key": 1}

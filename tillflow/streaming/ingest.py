@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.operators.enrich import ENRICHED_COLUMNS, enrich
+from tillflow.operators.enrich import ENRICHED_COLUMNS, enrich, link_accounts, unknown_client_reason
+from tillflow.operators.joins import bounded
 from tillflow.operators.quality import require_table
-from tillflow.plans.audit import create_audit_tables, recorded
+from tillflow.plans.audit import create_audit_tables, list_loads, load_log, recorded
 from tillflow.plans.loads import commit, now
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import CLIENTS, FEED_FIELDS, TRANSACTION_INPUT, TRANSACTIONS, TableSpec
@@ -115,3 +116,32 @@ def start_transaction_stream(
     else:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def quarantine_summary(wh: Warehouse) -> DataFrame:
+    """Per streamed micro-batch that held rows back: how many, and why.
+
+    Each held row is linked again to the clients table as it is now. The
+    reason is ``null_key`` (no client id), ``unknown_client`` (the id is not
+    in the clients table), ``no_account`` (the client has no account) or
+    ``now_linked`` (the client has an account by now, so the row can be
+    loaded again). A batch is named by its load id, commit time and stream
+    marker from the load log. Columns: ``load_id``, ``committed_at``,
+    ``source``, ``reason``, ``rows``.
+
+    The held rows are reduced map-side to one row per (batch, reason)
+    before the shuffle; the load log holds one row per write and is joined
+    after counting it.
+    """
+    held = wh.read(QUARANTINE).select("client_id", F.col("ingestion_ts").alias("committed_at"))
+    relinked = link_accounts(held, wh.read(CLIENTS))
+    reason = F.when(F.col("account_id").isNotNull(), F.lit("now_linked")).otherwise(unknown_client_reason())
+    per_batch = relinked.groupBy("committed_at", reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    batches = list_loads(wh, QUARANTINE.name).join(
+        load_log(wh).select("table_name", "load_id", "source"), ["table_name", "load_id"]
+    )
+    return per_batch.join(bounded(batches.select("load_id", "committed_at", "source")), "committed_at").select(
+        "load_id", "committed_at", "source", "reason", "rows"
+    )
