@@ -200,3 +200,7 @@ def test_load_log_history_and_reads_as_of(spark, with_clients):
     assert all(r.files >= 1 for r in summary.values())
     profile = audit.file_profile(wh, TRANSACTIONS).collect()
     assert sum(r.record_count for r in profile) == wh.read(TRANSACTIONS).count()
+    # The first load wrote two (date, hour) pairs, so at least two files; the
+    # last overwrite's files are exactly the files the table holds now.
+    assert summary[log[0].load_id].files >= 2
+    assert summary[log[-1].load_id].files == len({r.file_path for r in profile})
