@@ -31,17 +31,24 @@ def text_fields(lines: DataFrame, field_columns: list[str]) -> DataFrame:
     takes the NULL's place, exactly as a reader of the file would see it.
 
     Only a line with a NULL before a filled field reads differently from its
-    columns, so only such a line is split; every other line keeps its columns
-    as they are, which keeps the common path to plain column reads.
+    columns, so only such a line is split; every other line keeps its columns.
+
+    The fields leave through a one-element ``inline``, so they are bound once
+    per line. A plain projection would be copied by the optimizer into every
+    filter and aggregate that reads a field (each pushed-down predicate gets
+    its own copy of the binding per field it names), which measured about
+    twice as slow for reports that check several fields.
     """
     cols = [F.col(c) for c in field_columns]
     gap = F.lit(False)
     for before, after in zip(cols, cols[1:]):
         gap = gap | (before.isNull() & after.isNotNull())
     parts = F.split(line_text(field_columns), ";", -1)
-    return lines.withColumns(
-        {c: F.when(gap, F.get(parts, i)).otherwise(F.col(c)) for i, c in enumerate(field_columns)}
+    bound = F.struct(
+        *[F.when(gap, F.get(parts, i)).otherwise(F.col(c)).alias(c) for i, c in enumerate(field_columns)]
     )
+    keep = [c for c in lines.columns if c not in field_columns]
+    return lines.select(*keep, F.inline(F.array(bound)))
 
 
 def bind_fields(lines: DataFrame, schema: StructType, field_columns: list[str]) -> DataFrame:
