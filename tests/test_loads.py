@@ -203,4 +203,6 @@ def test_load_log_history_and_reads_as_of(spark, with_clients):
     # The first load wrote two (date, hour) pairs, so at least two files; the
     # last overwrite's files are exactly the files the table holds now.
     assert summary[log[0].load_id].files >= 2
+    # The append and the replace each wrote one row, so one file.
+    assert summary[log[1].load_id].files == 1 and summary[log[2].load_id].files == 1
     assert summary[log[-1].load_id].files == len({r.file_path for r in profile})

@@ -67,18 +67,16 @@ def _files(wh: Warehouse, spec: TableSpec, dates: list[str | None]) -> set[str]:
     return set(table.inputFiles())
 
 
-def _file_count(wh: Warehouse, spec: TableSpec) -> int:
-    """The number of data files of a whole table, counted by the executors.
+def _file_count(wh: Warehouse, spec: TableSpec, where: Column | None = None) -> int:
+    """The number of data files holding rows that match ``where``, counted by the executors.
 
-    A whole table may hold millions of files, so their names never go to the
+    A table may hold millions of files, so their names never go to the
     driver: each task reports the files it read, and only the count returns.
     """
-    return (
-        wh.spark.table(wh.name_of(spec))
-        .select(F.col("_metadata.file_path").alias("file_path"))
-        .distinct()
-        .count()
-    )
+    table = wh.spark.table(wh.name_of(spec))
+    if where is not None:
+        table = table.where(where)
+    return table.select(F.col("_metadata.file_path").alias("file_path")).distinct().count()
 
 
 def commit(
@@ -113,15 +111,22 @@ def commit(
         batch_dates = list(rows_per_date)
     else:
         n, lo, hi, batch_dates = rows.count(), None, None, None
-    # An overwrite replaces every file, so every file after it is its own;
-    # they are counted by the executors. Other writes touch a few dates:
-    # file names are unique, so the names in those partitions that were not
-    # there before are the files this write produced.
-    scope = touched_dates if operation == "replace" else batch_dates
-    listed = dated and operation != "overwrite"
-    before = _files(wh, spec, scope) if listed else set()
+    # Files this write produced, counted by the executors where the rows tell
+    # them apart: after an overwrite every file is the write's own, and an
+    # append's files hold only its rows, which carry its stamp. A replace
+    # may rewrite rows with older stamps (an upsert keeps the rows it does
+    # not match), so its few dates are listed before and after instead: file
+    # names are unique, so the names not there before are its files.
+    listed = dated and operation == "replace"
+    before = _files(wh, spec, touched_dates) if listed else set()
     write()
-    files = len(_files(wh, spec, scope) - before) if listed else _file_count(wh, spec)
+    if listed:
+        files = len(_files(wh, spec, touched_dates) - before)
+    elif dated and operation == "append":
+        stamp = F.col("ingestion_ts") == F.lit(committed_at).cast("timestamp")
+        files = _file_count(wh, spec, date_filter(batch_dates) & stamp)
+    else:
+        files = _file_count(wh, spec)
     load_id = load_id_of(committed_at)
     record_history(wh, spec, history_rows() if history_rows else rows, load_id)
     record = LoadRecord(
