@@ -118,10 +118,11 @@ def commit(
     # not match), so its few dates are listed before and after instead: file
     # names are unique, so the names not there before are its files.
     listed = dated and operation == "replace"
-    before = _files(wh, spec, touched_dates) if listed else set()
+    scope = touched_dates if touched_dates is not None else batch_dates
+    before = _files(wh, spec, scope) if listed else set()
     write()
     if listed:
-        files = len(_files(wh, spec, touched_dates) - before)
+        files = len(_files(wh, spec, scope) - before)
     elif dated and operation == "append":
         stamp = F.col("ingestion_ts") == F.lit(committed_at).cast("timestamp")
         files = _file_count(wh, spec, date_filter(batch_dates) & stamp)

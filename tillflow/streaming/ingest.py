@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.operators.enrich import ENRICHED_COLUMNS, enrich, link_accounts, unknown_client_reason
 from tillflow.operators.joins import bounded
 from tillflow.operators.quality import require_table
-from tillflow.plans.audit import create_audit_tables, list_loads, load_log, recorded
+from tillflow.plans.audit import create_audit_tables, load_log, recorded
 from tillflow.plans.loads import commit, now
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import CLIENTS, FEED_FIELDS, TRANSACTION_INPUT, TRANSACTIONS, TableSpec
@@ -139,9 +139,9 @@ def quarantine_summary(wh: Warehouse) -> DataFrame:
     per_batch = relinked.groupBy("committed_at", reason.alias("reason")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    batches = list_loads(wh, QUARANTINE.name).join(
-        load_log(wh).select("table_name", "load_id", "source"), ["table_name", "load_id"]
+    batches = load_log(wh).where(F.col("table_name") == QUARANTINE.name).select(
+        "load_id", "committed_at", "source"
     )
-    return per_batch.join(bounded(batches.select("load_id", "committed_at", "source")), "committed_at").select(
+    return per_batch.join(bounded(batches), "committed_at").select(
         "load_id", "committed_at", "source", "reason", "rows"
     )
