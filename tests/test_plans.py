@@ -80,3 +80,14 @@ def test_reading_one_date_prunes_partitions(spark, scratch):
     loads.load_transactions_daily(wh, feed_lines(spark), "2023-11-25")
     plan = plan_of(wh.where_equals(TRANSACTIONS, "date", "2023-11-25"))
     assert "PartitionFilters: [isnotnull(date" in plan and "(date#" in plan
+
+
+@pytest.mark.parametrize("name", ["malformed_feed_rows", "duplicate_transactions", "wrong_row_dates"])
+def test_fields_are_bound_once_and_line_kinds_reach_the_scan(spark, sf001, name):
+    plan = plan_of(getattr(jobs, name)(spark, sf001))
+    # One binding of the fields per line, which later filters read from.
+    assert len(re.findall(r"\(\d+\) Generate", plan)) == 1
+    conditions = [line for line in plan.splitlines() if line.startswith("Condition :")]
+    assert not any("split(" in c for c in conditions)
+    # Comment and blank lines are dropped by the filter on the scanned columns.
+    assert any("StartsWith(concat_ws(;, transaction_id" in c for c in conditions)
