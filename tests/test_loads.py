@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import CLIENTS_CSV, PRODUCTS_CSV, STORES_CSV, extract_lines, feed_lines
-from tillflow.operators.quality import MissingAccounts
+from tillflow.operators.quality import MissingAccounts, require_accounts_by_date
 from tillflow.plans import audit, loads, reload
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import CLIENTS, PRODUCTS, STORES, TRANSACTIONS
@@ -206,3 +206,15 @@ def test_load_log_history_and_reads_as_of(spark, with_clients):
     # The append and the replace each wrote one row, so one file.
     assert summary[log[1].load_id].files == 1 and summary[log[2].load_id].files == 1
     assert summary[log[-1].load_id].files == len({r.file_path for r in profile})
+
+
+def test_account_check_gives_rows_per_date(spark):
+    schema = "date string, account_id string"
+    linked = spark.createDataFrame(
+        [("2024-01-01", "A1"), ("2024-01-01", "A2"), ("2024-01-02", "A1"), (None, "A3")], schema
+    )
+    assert require_accounts_by_date(linked) == {"2024-01-01": 2, "2024-01-02": 1, None: 1}
+    missing = linked.union(spark.createDataFrame([("2024-01-02", None), (None, None)], schema))
+    with pytest.raises(MissingAccounts) as failed:
+        require_accounts_by_date(missing, "a test batch")
+    assert failed.value.rows == 2
