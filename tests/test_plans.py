@@ -65,7 +65,8 @@ def test_side_over_the_limit_is_not_broadcast(spark):
 @pytest.mark.parametrize(
     "name",
     ["scan_feed", "enrich_transactions", "hourly_activity", "feed_quality_report", "malformed_feed_rows",
-     "duplicate_transactions", "client_join_fanout", "parse_store_coordinates"],
+     "duplicate_transactions", "client_join_fanout", "parse_store_coordinates", "daily_store_units",
+     "store_hours_violations"],
 )
 def test_jobs_run_without_python_udfs(spark, sf001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf001))
