@@ -82,10 +82,19 @@ class TransactionStream:
         try:
             rows = wh.spark.table(staged)
             has_account = F.col("account_id").isNotNull()
+            # One small aggregate (a row per date and side) gives both
+            # tables' rows per date for the load log.
+            rows_per_date: dict[str, dict[str | None, int]] = {TRANSACTIONS.name: {}, QUARANTINE.name: {}}
+            sides = rows.groupBy("date", has_account.alias("linked")).agg(F.count(F.lit(1)).alias("n"))
+            for r in sides.collect():
+                rows_per_date[TRANSACTIONS.name if r["linked"] else QUARANTINE.name][r["date"]] = r["n"]
             for spec in todo:
                 part = rows.where(has_account if spec is TRANSACTIONS else ~has_account)
                 write = functools.partial(wh.append, part, spec)
-                commit(wh, spec, part, "append", committed_at, write, source=source)
+                commit(
+                    wh, spec, part, "append", committed_at, write,
+                    source=source, rows_per_date=rows_per_date[spec.name],
+                )
         finally:
             wh.drop_staged(staged)
 
