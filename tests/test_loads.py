@@ -218,3 +218,16 @@ def test_account_check_gives_rows_per_date(spark):
     with pytest.raises(MissingAccounts) as failed:
         require_accounts_by_date(missing, "a test batch")
     assert failed.value.rows == 2
+
+
+def test_compacting_the_load_log_keeps_its_rows(spark, with_clients):
+    wh = with_clients
+    for k in range(1, 4):
+        loads.load_products(wh, extract_lines(spark, PRODUCTS_CSV), committed_at=at(k))
+    before = sorted(tuple(r) for r in audit.load_log(wh).collect())
+    # One file per write: the clients load and three product loads.
+    assert len(audit.load_log(wh).inputFiles()) == 4
+    assert audit.compact_load_log(wh) == 4
+    assert sorted(tuple(r) for r in audit.load_log(wh).collect()) == before
+    assert len(audit.load_log(wh).inputFiles()) == 1
+    assert [t.name for t in spark.catalog.listTables(wh.database) if t.name.startswith("staging")] == []

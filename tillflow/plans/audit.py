@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tillflow.operators.joins import bounded
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import ALL_TABLES, TableSpec
+from tillflow.session import unique_suffix
 
 LOAD_LOG = "load_log"
 LOAD_LOG_COLUMNS = (
@@ -100,7 +101,8 @@ def record_load(wh: Warehouse, record: LoadRecord) -> None:
         list(record.replaced_dates),
         record.source,
     )
-    wh.spark.createDataFrame([row], schema).write.insertInto(wh.qualified(LOAD_LOG))
+    # One row, written from one partition: one file per write, not one per core.
+    wh.spark.createDataFrame([row], schema).coalesce(1).write.insertInto(wh.qualified(LOAD_LOG))
 
 
 def record_history(wh: Warehouse, spec: TableSpec, rows: DataFrame, load_id: int) -> None:
@@ -118,6 +120,26 @@ def load_log(wh: Warehouse) -> DataFrame:
     return wh.spark.table(wh.qualified(LOAD_LOG))
 
 
+def compact_load_log(wh: Warehouse) -> int:
+    """Rewrite the load log into few files; return its row count.
+
+    Each write appends one small file to the log, so a long-lived warehouse
+    gathers thousands of them, and every read of the log (a stream checks
+    it per micro-batch) lists them all. The log is copied to a staging table
+    with the ``rebalance`` hint, so adaptive execution sizes the files, and
+    the log is then overwritten from that copy. Its rows do not change.
+    """
+    target = wh.qualified(LOAD_LOG)
+    staged = wh.qualified(f"staging_{LOAD_LOG}_{unique_suffix()}")
+    load_log(wh).hint("rebalance").write.format("parquet").saveAsTable(staged)
+    try:
+        copy = wh.spark.table(staged)
+        copy.select(*wh.spark.table(target).columns).write.insertInto(target, overwrite=True)
+        return copy.count()
+    finally:
+        wh.drop_staged(staged)
+
+
 def recorded(wh: Warehouse, table: str, source: str) -> bool:
     """True when a write of ``table`` from ``source`` is already in the load log."""
     log = load_log(wh)
