@@ -25,7 +25,7 @@ class TextEncoder:
     are ordinary text.
     """
 
-    def __init__(self, definition: str, most_chunks: int = 400_000):
+    def __init__(self, definition: str, most_chunks: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
