@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 # White space as Unicode defines it (the White_Space property).
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_WORD = re.compile(f"[^{_SPACE}]+")
 
 
 class TextEncoder:
@@ -21,7 +22,8 @@ class TextEncoder:
     A chunk is white space and the word after it. The pre-tokenizers of the
     supported vocabularies always end a token where white space follows a word,
     so the ids of a text are those of its chunks, one after another. Words
-    repeat, so few chunks reach the tokenizer. Special tokens' strings in a text
+    repeat, so few chunks reach the tokenizer. Vocabularies that drop white space
+    get the words alone. Special tokens' strings in a text
     are ordinary text.
     """
 
@@ -31,10 +33,12 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.most_chunks = most_chunks
         self.known: dict[str, bytes] = {}
+        spaced, plain = (self.tokenizer.encode(x, add_special_tokens=False) for x in (" a\n", "a"))
+        self.split = (_WORD if spaced.ids == plain.ids else _CHUNK).findall
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
-        split = [_CHUNK.findall(text) for text in texts]
+        split = [self.split(text) for text in texts]
         if len(self.known) > self.most_chunks:
             self.known = {}
         new = list(set(chain.from_iterable(split)) - self.known.keys())
