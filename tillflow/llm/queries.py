@@ -11,6 +11,7 @@ from tillflow.llm.decontamination import find_passages
 from tillflow.llm.encoding import read_definition
 from tillflow.llm.language import fit, identify
 from tillflow.llm.line_quality import clean
+from tillflow.llm.near_duplicates import near_duplicates
 from tillflow.llm.packing import pack
 from tillflow.llm.secret_scan import learn_formats, scan
 from tillflow.llm.token_files import read_token_files, write_token_files
@@ -72,3 +73,8 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts, repetition and the verdict of line-first cleaning for every document."""
     return clean(documents(spark, folder)).drop("text")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their distinct runs of three words."""
+    return near_duplicates(documents(spark, folder), size=3, threshold=85)
