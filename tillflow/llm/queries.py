@@ -11,6 +11,7 @@ from tillflow.llm.decontamination import find_passages
 from tillflow.llm.encoding import read_definition
 from tillflow.llm.language import fit, identify
 from tillflow.llm.line_quality import clean
+from tillflow.llm.model_scores import score
 from tillflow.llm.near_duplicates import near_duplicates
 from tillflow.llm.packing import pack
 from tillflow.llm.secret_scan import learn_formats, scan
@@ -78,3 +79,9 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their distinct runs of three words."""
     return near_duplicates(documents(spark, folder), size=3, threshold=85)
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability, learned from six sevenths of the documents."""
+    scored = score(documents(spark, folder), fold(7) != 2)
+    return scored.withColumn("held_out", fold(7) == 2)
