@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillflow.llm.decontamination import find_passages
 from tillflow.llm.encoding import read_definition
 from tillflow.llm.language import fit, identify
+from tillflow.llm.line_dedup import repeated_lines
 from tillflow.llm.line_quality import clean
 from tillflow.llm.model_scores import score
 from tillflow.llm.near_duplicates import near_duplicates
@@ -85,3 +86,8 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log-probability, learned from six sevenths of the documents."""
     scored = score(documents(spark, folder), fold(7) != 2)
     return scored.withColumn("held_out", fold(7) == 2)
+
+
+def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line that repeats an earlier one, up to one word, with that line's place."""
+    return repeated_lines(documents(spark, folder))
