@@ -12,19 +12,20 @@ from tokenizers import Tokenizer
 
 # White space as Unicode defines it (the White_Space property).
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_WORD = re.compile(f"[^{_SPACE}]+")
+#: Letters up to a comma, a full stop, white space or the end: a token ends there too.
+_LETTERS = rf"[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+(?=[.,{_SPACE}]|$)"
+_CHUNK = re.compile(f"[{_SPACE}]*{_LETTERS}|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_WORD = re.compile(f"{_LETTERS}|[^{_SPACE}]+")
 
 
 class TextEncoder:
     """Encodes texts chunk by chunk and remembers chunks it has seen.
 
-    A chunk is white space and the word after it. The pre-tokenizers of the
-    supported vocabularies always end a token where white space follows a word,
-    so the ids of a text are those of its chunks, one after another. Words
+    A chunk is white space and the word after it, or the signs after a word. The
+    pre-tokenizers of the supported vocabularies always end a token between
+    chunks, so the ids of a text are those of its chunks, one after another. Words
     repeat, so few chunks reach the tokenizer. Vocabularies that drop white space
-    get the words alone. Special tokens' strings in a text
-    are ordinary text.
+    get the words alone. Special tokens' strings in a text are ordinary text.
     """
 
     def __init__(self, definition: str, most_chunks: int = 1_000_000):
