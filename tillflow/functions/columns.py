@@ -85,8 +85,10 @@ def strip_parentheses(c: Column | str) -> Column:
 
 
 def float_or_null(c: Column | str) -> Column:
-    """Parse a 32-bit float, allowing outer spaces; NULL when not a number."""
-    return _col(c).try_cast("float")
+    """Parse a 32-bit float, allowing outer spaces; NULL when not a plain finite number."""
+    number = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+    value = F.when(F.regexp_like(_col(c), F.lit(number)), _col(c)).try_cast("float")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def parse_latlng(c: Column | str) -> Column:
@@ -104,8 +106,8 @@ def parse_latlng(c: Column | str) -> Column:
 
 
 def whole_degrees(c: Column | str) -> Column:
-    """A FLOAT coordinate as INT, truncated toward zero (48.85 -> 48, -1.55 -> -1)."""
-    return _col(c).cast("int")
+    """A FLOAT coordinate as INT, truncated toward zero (48.85 -> 48); NULL beyond INT."""
+    return _col(c).try_cast("int")
 
 
 def file_date(path: Column | str) -> Column:

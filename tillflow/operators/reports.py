@@ -72,7 +72,7 @@ def wrong_row_dates(data_lines: DataFrame) -> DataFrame:
     """Data rows of dated files whose own date is missing, invalid or different."""
     rows = data_lines.select(
         "file_path",
-        "transaction_id",
+        empty_to_null("transaction_id").alias("transaction_id"),
         empty_to_null("date").alias("row_date_text"),
         iso_date("date").alias("row_date"),
         name_date(data_lines).alias("file_date"),
@@ -155,7 +155,7 @@ def malformed_rows(data_lines: DataFrame) -> DataFrame:
         data_lines.select(
             "file_path",
             F.col("line_no").cast("int").alias("line_no"),
-            "transaction_id",
+            empty_to_null("transaction_id").alias("transaction_id"),
             F.array_compact(F.array(*checks)).alias("problems"),
         ).where(F.size("problems") > 0)
     )

@@ -127,14 +127,14 @@ def compact_load_log(wh: Warehouse) -> int:
     gathers thousands of them, and every read of the log (a stream checks
     it per micro-batch) lists them all. The log is copied to a staging table
     with the ``rebalance`` hint, so adaptive execution sizes the files, and
-    the log is then overwritten from that copy. Its rows do not change.
+    that copy then takes the log's place. Its rows do not change.
     """
     target = wh.qualified(LOAD_LOG)
     staged = wh.qualified(f"staging_{LOAD_LOG}_{unique_suffix()}")
     load_log(wh).hint("rebalance").write.format("parquet").saveAsTable(staged)
     try:
         copy = wh.spark.table(staged)
-        copy.select(*wh.spark.table(target).columns).write.insertInto(target, overwrite=True)
+        wh.replace_content(target, copy.select(*wh.spark.table(target).columns))
         return copy.count()
     finally:
         wh.drop_staged(staged)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from typing import Union
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from tillflow.schemas import ALL_TABLES, TRANSACTIONS, TableSpec
 from tillflow.session import session_conf, unique_suffix
 
 PARTITION_MODE = "spark.sql.sources.partitionOverwriteMode"
+# How a partition's path names a NULL value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Rows to write: the name of a staged table, or a DataFrame read from one.
 Staged = Union[str, DataFrame]
@@ -139,9 +142,49 @@ class Warehouse:
         rows.write.insertInto(self.name_of(spec), overwrite=overwrite)
 
     def overwrite(self, staged: Staged, spec: TableSpec) -> None:
-        """Replace all rows, partitions absent from the input included."""
-        with session_conf(self.spark, PARTITION_MODE, "static"):
-            self._insert(staged, spec, overwrite=True)
+        """Replace all rows, partitions absent from the input included.
+
+        A write that fails leaves the old rows in place.
+        """
+        if spec.partition_by:
+            self.overwrite_partitions(staged, spec)
+            self._drop_absent_partitions(self.rows_of(staged), spec)
+        else:
+            self.replace_content(self.name_of(spec), self.conform(self.rows_of(staged), spec))
+
+    def replace_content(self, target: str, rows: DataFrame) -> None:
+        """Give an unpartitioned table new rows: write them beside it, then switch names."""
+        suffix = unique_suffix()
+        new, old = self.qualified(f"staging_new_{suffix}"), self.qualified(f"staging_old_{suffix}")
+        self.spark.sql(f"CREATE TABLE {new} LIKE {target}")
+        try:
+            rows.write.insertInto(new)
+        except Exception:
+            self.drop_staged(new)
+            raise
+        self.spark.sql(f"ALTER TABLE {target} RENAME TO {old}")
+        try:
+            self.spark.sql(f"ALTER TABLE {new} RENAME TO {target}")
+        except Exception:
+            self.spark.sql(f"ALTER TABLE {old} RENAME TO {target}")
+            raise
+        self.drop_staged(old)
+
+    def _drop_absent_partitions(
+        self, rows: DataFrame, spec: TableSpec, dates: list[str | None] | None = None
+    ) -> None:
+        """Drop partitions (of ``dates``, or all) that ``rows`` has no row for."""
+        keys = rows.select(*[F.col(c).cast("string") for c in spec.partition_by]).distinct()
+        present = {tuple(key) for key in keys.collect()}
+        target, absent = self.name_of(spec), []
+        for row in self.spark.sql(f"SHOW PARTITIONS {target}").collect():
+            values = [unquote(part.partition("=")[2]) for part in row[0].split("/")]
+            key = tuple(None if value == NULL_PARTITION else value for value in values)
+            if key not in present and (dates is None or key[0] in dates):
+                pairs = zip(spec.partition_by, key, strict=True)
+                absent.append(f"PARTITION ({', '.join(f'{c} = {sql_string(v)}' for c, v in pairs)})")
+        if absent:
+            self.spark.sql(f"ALTER TABLE {target} DROP IF EXISTS {', '.join(absent)}")
 
     def append(self, staged: Staged, spec: TableSpec) -> None:
         """Add rows without any duplicate check."""
@@ -156,25 +199,16 @@ class Warehouse:
         """Replace every partition of each date with the staged rows of that date.
 
         Hours no longer present are removed; other dates are untouched. A
-        NULL date stands for the partition of rows without a date.
+        NULL date stands for the partition of rows without a date. All dates
+        are written at once, and a write that fails leaves the old rows in place.
         """
-        target = self.name_of(spec)
-        rest = [c for c in self.catalog_columns(spec) if c != "date"]
-        source = staged
-        if not isinstance(staged, str):
-            source = f"staged_rows_{unique_suffix()}"
-            staged.createOrReplaceTempView(source)
-        try:
-            with session_conf(self.spark, PARTITION_MODE, "static"):
-                for day in dates:
-                    self.spark.sql(
-                        f"INSERT OVERWRITE TABLE {target} PARTITION (date = {sql_string(day)}, hour) "
-                        f"SELECT {', '.join(f'`{c}`' for c in rest)} FROM {source} "
-                        f"WHERE date <=> {sql_string(day)}"
-                    )
-        finally:
-            if source is not staged:
-                self.spark.catalog.dropTempView(source)
+        days = [None if day is None else str(day) for day in dates]
+        wanted = F.col("date").isin([day for day in days if day is not None])
+        if None in days:
+            wanted = F.coalesce(wanted, F.lit(False)) | F.col("date").isNull()
+        rows = self.rows_of(staged).where(wanted)
+        self.overwrite_partitions(rows, spec)
+        self._drop_absent_partitions(rows, spec, days)
 
     # Reports over a table ----------------------------------------------------
 
