@@ -208,6 +208,25 @@ def test_load_log_history_and_reads_as_of(spark, with_clients):
     assert summary[log[-1].load_id].files == len({r.file_path for r in profile})
 
 
+def test_live_rows_belong_to_the_load_that_last_wrote_them(spark, with_clients):
+    wh = with_clients
+    # The extra hour of 2023-11-25 stays when the day's other hours are reloaded.
+    extra = feed_lines(spark, {"landing/transactions_2023-11-25_9.csv": "h\nx;001;2023-11-25;9;0;10;1;1\n"})
+    loads.load_transactions_daily(wh, extra, "2023-11-25", committed_at=at(1))
+    reload.reload_day_partitions(wh, feed_lines(spark), "2023-11-25", committed_at=at(2))
+    loads.load_transactions_daily(wh, feed_lines(spark), "2023-11-25", committed_at=at(3))
+
+    def live():
+        rows = audit.load_file_summary(wh, TRANSACTIONS).orderBy("committed_at").collect()
+        return [r.live_rows for r in rows]
+
+    assert live() == [1, 5, 5]
+    reload.dedup_transactions(wh, committed_at=at(4))
+    assert live() == [0, 0, 0, 6]
+    assert audit.read_as_of(wh, TRANSACTIONS, at(2)).count() == 6
+    assert audit.read_as_of(wh, TRANSACTIONS, at(3)).count() == 11
+
+
 def test_account_check_gives_rows_per_date(spark):
     schema = "date string, account_id string"
     linked = spark.createDataFrame(

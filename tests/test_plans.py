@@ -10,13 +10,13 @@ import pytest
 
 from tests.fixtures import CLIENTS_CSV, extract_lines, feed_lines
 from tillflow import jobs
-from tillflow.operators.enrich import clients_table_rows, enrich
+from tillflow.operators.enrich import enrich
 from tillflow.operators.joins import bounded
 from tillflow.plans import loads
 from tillflow.plans.warehouse import Warehouse
-from tillflow.schemas import TRANSACTIONS
+from tillflow.schemas import CLIENTS, TRANSACTIONS
 from tillflow.session import unique_suffix
-from tillflow.sources import FileSelection, RawZone, client_rows, scan_feed, selected_files
+from tillflow.sources import FileSelection, RawZone, scan_feed, selected_files
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -41,12 +41,15 @@ def test_reports_read_only_the_columns_they_need(spark, sf001):
     assert "ReadSchema: struct<file_path:string>" in plan
 
 
-def test_counted_sides_are_broadcast(spark):
-    rows = scan_feed(feed_lines(spark))
-    clients = clients_table_rows(client_rows(extract_lines(spark, CLIENTS_CSV)))
-    plan = plan_of(enrich(rows, clients))
+def test_rows_join_the_clients_table_itself(spark, scratch):
+    name = f"retail_{unique_suffix()}"
+    wh = Warehouse(spark, database=name, location=f"{scratch}/{name}.db")
+    wh.create()
+    loads.load_clients(wh, extract_lines(spark, CLIENTS_CSV))
+    plan = plan_of(enrich(scan_feed(feed_lines(spark)), wh.read(CLIENTS)))
     assert len(re.findall(r"\(\d+\) BroadcastHashJoin", plan)) == 2
     assert "SortMergeJoin" not in plan
+    assert re.search(rf"Scan parquet \S*{name}.clients", plan)
 
 
 def test_side_over_the_limit_is_not_broadcast(spark):
@@ -83,11 +86,20 @@ def test_reading_one_date_prunes_partitions(spark, scratch):
     assert "PartitionFilters: [isnotnull(date" in plan and "(date#" in plan
 
 
-@pytest.mark.parametrize("name", ["malformed_feed_rows", "duplicate_transactions", "wrong_row_dates"])
-def test_fields_are_bound_once_and_line_kinds_reach_the_scan(spark, sf001, name):
+def test_only_rows_with_repeated_ids_reach_the_distinct_counts(spark, sf001):
+    plan = plan_of(jobs.duplicate_transactions(spark, sf001)).split("\n\n")[0]
+    # Further down in the printed tree is earlier in the plan.
+    assert 0 < plan.index("Expand") < plan.index("LeftSemi")
+
+
+@pytest.mark.parametrize(
+    ("name", "readings"), [("malformed_feed_rows", 1), ("duplicate_transactions", 2), ("wrong_row_dates", 1)]
+)
+def test_fields_are_bound_once_and_line_kinds_reach_the_scan(spark, sf001, name, readings):
     plan = plan_of(getattr(jobs, name)(spark, sf001))
-    # One binding of the fields per line, which later filters read from.
-    assert len(re.findall(r"\(\d+\) Generate", plan)) == 1
+    # One binding of the fields per line and reading, which later filters read from.
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan)) == readings
+    assert len(re.findall(r"\(\d+\) Generate", plan)) == readings
     conditions = [line for line in plan.splitlines() if line.startswith("Condition :")]
     assert not any("split(" in c for c in conditions)
     # Comment and blank lines are dropped by the filter on the scanned columns.

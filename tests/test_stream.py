@@ -28,9 +28,7 @@ def wh(spark, scratch):
 
 
 def run(wh, landing, checkpoint):
-    query = start_transaction_stream(
-        wh, landing, checkpoint, stream_name=f"s_{unique_suffix()}", available_now=True
-    )
+    query = start_transaction_stream(wh, landing, checkpoint, available_now=True)
     query.awaitTermination()
     assert query.exception() is None
 
@@ -92,3 +90,32 @@ def test_held_rows_turn_linkable_once_the_client_is_known(spark, wh):
     loads.load_clients(wh, extract_lines(spark, CLIENTS_CSV + "404;Dee;;;A4\n"))
     reasons = {r.reason: r.rows for r in quarantine_summary(wh).collect()}
     assert reasons == {"now_linked": 1, "no_account": 1, "null_key": 1}
+
+
+def test_streams_of_one_name_keep_their_batches_apart(spark, wh, scratch):
+    for number, name in enumerate(sorted(FEED_FILES)[1:3]):
+        write_files(f"{scratch}/{number}", {name: FEED_FILES[name]})
+        run(wh, f"{scratch}/{number}/landing", f"{scratch}/checkpoint-{number}")
+    kept = sorted(r.transaction_id for r in wh.read(TRANSACTIONS).collect())
+    assert kept == ["t1", "t2", "t3", "t4", "t5"]
+
+
+@pytest.mark.parametrize("stopped_at", [TRANSACTIONS.name, QUARANTINE.name])
+def test_batch_stopped_before_its_log_row_is_loaded_once(spark, wh, monkeypatch, stopped_at):
+    rows = scan_feed(feed_lines(spark)).drop("line_no", "file_date", "file_hour")
+    writer = TransactionStream(wh, "stopped")
+    record = loads.record_load
+
+    def stop(warehouse, entry):
+        if entry.table_name == stopped_at:
+            raise RuntimeError("stopped")
+        record(warehouse, entry)
+
+    monkeypatch.setattr(loads, "record_load", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        writer(rows, 0)
+    monkeypatch.setattr(loads, "record_load", record)
+    writer(rows, 0)
+    assert wh.read(TRANSACTIONS).count() == 6
+    assert wh.read(QUARANTINE).count() == 3
+    assert wh.spark.table(wh.qualified(audit.history_name(TRANSACTIONS))).count() == 6

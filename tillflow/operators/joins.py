@@ -1,9 +1,10 @@
 """Joins whose broadcast side is counted before it is broadcast.
 
-A dimension (clients) or a per-file table grows with the data, so neither may
-be broadcast blindly. The small side is cut from its lineage with a reliable
-checkpoint in the shared folder, counted, and broadcast only when it holds at
-most ``spark.tillflow.broadcastMaxRows`` rows. Beyond that the join shuffles
+A per-file table grows with the data, so it may not be broadcast blindly, and
+Spark cannot estimate its size. The small side is cut from its lineage with a
+reliable checkpoint in the shared folder, measured, and broadcast only when it
+holds at most ``spark.tillflow.broadcastMaxRows`` rows and ``BROADCAST_MAX_BYTES``
+of content. Beyond that the join shuffles
 on its key; adaptive execution then splits a hot key (a walk-in card, a huge
 file) on the large side instead of sending it to one task.
 """
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tillflow.session import broadcast_max_rows, shared_dir
 
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
+
 
 def bounded(small: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``small`` ready to join: broadcast if its counted size allows it."""
@@ -22,17 +25,8 @@ def bounded(small: DataFrame, max_rows: int | None = None) -> DataFrame:
     shared_dir(spark)
     limit = broadcast_max_rows(spark) if max_rows is None else max_rows
     fixed = small.checkpoint(eager=True)
-    if fixed.count() <= limit:
+    content = F.octet_length(F.to_json(F.struct(*fixed.columns)))
+    rows, size = fixed.agg(F.count(F.lit(1)), F.sum(content)).first()
+    if rows <= limit and (size or 0) <= BROADCAST_MAX_BYTES:
         return F.broadcast(fixed)
     return fixed
-
-
-def join_bounded(
-    large: DataFrame,
-    small: DataFrame,
-    on: str | list[str],
-    how: str = "left",
-    max_rows: int | None = None,
-) -> DataFrame:
-    """Equi-join ``large`` to ``small`` on column names, broadcasting only a counted side."""
-    return large.join(bounded(small, max_rows), on=on, how=how)

@@ -31,7 +31,7 @@ from tillflow.operators.enrich import (
     unknown_client_reason,
     with_event_time,
 )
-from tillflow.operators.joins import bounded, join_bounded
+from tillflow.operators.joins import bounded
 from tillflow.schemas import FEED_FIELDS
 from tillflow.sources.extracts import text_fields
 from tillflow.sources.feed import (
@@ -101,18 +101,19 @@ def duplicate_transactions(rows: DataFrame) -> DataFrame:
     """Transaction ids on two or more rows: copies, files and distinct versions.
 
     A version is the row's content without its date (loads replace the date);
-    NULL equals NULL.
+    NULL equals NULL. Ids are counted first, so that only rows with a repeated
+    id reach the distinct counts, which copy each row they get.
     """
     version = F.struct("client_id", "hour", "minute", "product_id", "quantity", "store_id")
+    repeated = repeated_keys(rows.where(F.col("transaction_id").isNotNull()), ["transaction_id"], "copies")
     return (
-        rows.where(F.col("transaction_id").isNotNull())
+        rows.join(repeated.select("transaction_id"), "transaction_id", "left_semi")
         .groupBy("transaction_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("file_path").alias("files"),
             F.count_distinct(version).alias("versions"),
         )
-        .where(F.col("copies") > 1)
     )
 
 
@@ -257,7 +258,7 @@ def feed_quality_report(lines: DataFrame, clients: DataFrame) -> DataFrame:
         (F.col("is_data") & wrong_date).alias("is_wrong_date"),
         F.when(F.col("is_data"), empty_to_null("client_id")).alias("client_id"),
     )
-    linked = join_bounded(typed, account_lookup(clients), "client_id", "left")
+    linked = typed.join(account_lookup(clients), "client_id", "left")
     per_file = linked.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("is_comment").alias("comment_lines"),

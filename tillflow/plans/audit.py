@@ -4,13 +4,14 @@ Plain Parquet tables keep no versions, so the warehouse records them itself:
 
 * ``load_log`` gets one row per successful write: table, ``load_id`` (the
   commit time in microseconds, so it grows with time), ``committed_at``,
-  ``operation`` (``overwrite``, ``append`` or ``replace``), the rows written,
-  the dates those rows cover, the dates a ``replace`` rewrote, the number
+  ``operation`` (``overwrite``, ``append``, ``replace`` of whole dates or
+  ``reload`` of some of their hours), the rows written, the dates those rows
+  cover, the dates a ``replace`` or ``reload`` touched, the number
   of data files the write produced and, for a streamed micro-batch, its
   source marker. A failed load writes nothing, so it leaves no row.
 * ``<table>_history`` (optional, append-only, partitioned by ``load_id``)
-  holds the rows each load wrote. A ``replace`` records the full new content
-  of every date it rewrote.
+  holds the rows each load wrote. A ``replace`` or ``reload`` records the full
+  new content of every date it touched.
 
 A table as of time T is then: the history rows of loads committed by T that
 no later load committed by T removed, where an overwrite removes everything
@@ -25,12 +26,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.operators.joins import bounded
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import ALL_TABLES, TableSpec
 from tillflow.session import unique_suffix
 
 LOAD_LOG = "load_log"
+# Operations that give the dates they touch new content.
+REPLACES = ("replace", "reload")
 LOAD_LOG_COLUMNS = (
     ("table_name", "STRING"),
     ("load_id", "BIGINT"),
@@ -111,9 +113,13 @@ def record_history(wh: Warehouse, spec: TableSpec, rows: DataFrame, load_id: int
         return
     target = wh.qualified(history_name(spec))
     ordered = wh.spark.table(target).columns
-    types = dict(spec.columns) | {"load_id": "BIGINT"}
-    staged = rows.withColumn("load_id", F.lit(load_id).cast("bigint"))
-    staged.select(*[F.col(c).cast(types[c]).alias(c) for c in ordered]).write.insertInto(target)
+    types = dict(spec.columns)
+    # Overwriting the load's own partition leaves one copy when a load is repeated.
+    content = rows.select(*[F.col(c).cast(types[c]).alias(c) for c in ordered if c != "load_id"])
+    wh.spark.sql(
+        f"INSERT OVERWRITE TABLE {target} PARTITION (load_id = {load_id}) SELECT * FROM {{content}}",
+        content=content,
+    )
 
 
 def load_log(wh: Warehouse) -> DataFrame:
@@ -191,20 +197,36 @@ def file_profile(wh: Warehouse, spec: TableSpec) -> DataFrame:
     )
 
 
+def last_replaced(loads: DataFrame) -> DataFrame:
+    """Each date that one of ``loads`` replaced, with the id of the last to do so."""
+    return (
+        loads.select("load_id", F.explode("replaced_dates").alias("replaced_date"))
+        .groupBy("replaced_date")
+        .agg(F.max("load_id").alias("replaced_by"))
+    )
+
+
 def load_file_summary(wh: Warehouse, spec: TableSpec) -> DataFrame:
     """Per load of a table: rows and files it wrote, dates covered, rows still live.
 
-    A row is live for the load whose stamp it carries, so the live count is a
-    plain aggregate of the current table joined to the log by stamp.
+    A row is live for the load that last wrote it. That is the load whose stamp
+    it carries, or a later one that rewrote the table or the row's date and kept
+    the stamp, as a de-duplication does.
     """
+    loads = load_log(wh).where(F.col("table_name") == spec.name)
+    rewritten = loads.agg(F.max(F.when(F.col("operation") == "overwrite", F.col("load_id")))).first()[0]
+    stamped = wh.read(spec).groupBy("date", "ingestion_ts").agg(F.count(F.lit(1)).alias("n"))
+    replaced = last_replaced(loads.where(F.col("operation") == "replace"))
+    last_writer = F.greatest(
+        F.unix_micros("ingestion_ts"), F.lit(rewritten).cast("bigint"), F.col("replaced_by")
+    )
     live = (
-        wh.read(spec)
-        .groupBy(F.col("ingestion_ts").alias("committed_at"))
-        .agg(F.count(F.lit(1)).alias("live_rows"))
+        stamped.join(replaced, stamped["date"].eqNullSafe(replaced["replaced_date"]), "left")
+        .groupBy(last_writer.alias("load_id"))
+        .agg(F.sum("n").alias("live_rows"))
     )
-    loads = load_log(wh).where(F.col("table_name") == spec.name)
     return (
-        loads.join(bounded(live), "committed_at", "left")
+        loads.join(live, "load_id", "left")
         .select(
             "load_id",
             "committed_at",
@@ -234,27 +256,22 @@ def read_as_of(wh: Warehouse, spec: TableSpec, instant: dt.datetime | str) -> Da
     bounds = loads.agg(
         F.count(F.lit(1)).alias("n"),
         F.max(F.when(F.col("operation") == "overwrite", F.col("load_id"))).alias("last_overwrite"),
+        F.min("load_id").alias("first"),
+        F.max("load_id").alias("last"),
     ).first()
     if bounds is None or bounds["n"] == 0:
         raise ValueError(f"{spec.name} has no load committed at or before {instant}")
-    floor = bounds["last_overwrite"]
-    kept = loads.select("load_id")
-    if floor is not None:
-        kept = kept.where(F.col("load_id") >= floor)
-    replaced = (
-        loads.where(F.col("operation") == "replace")
-        .select("load_id", F.explode("replaced_dates").alias("replaced_date"))
-        .groupBy("replaced_date")
-        .agg(F.max("load_id").alias("replaced_by"))
-    )
-    # The loads are few (one row per write), so their ids are a literal list
-    # that prunes the history to their partitions.
-    kept_ids = [r["load_id"] for r in kept.collect()]
+    # The range prunes the history to its partitions; the log then leaves out
+    # rows of loads that did not finish.
+    first = bounds["first"] if bounds["last_overwrite"] is None else bounds["last_overwrite"]
+    in_range = F.col("load_id").between(first, bounds["last"])
+    replaced = last_replaced(loads.where(F.col("operation").isin(*REPLACES)))
     history = wh.spark.table(wh.qualified(history_name(spec)))
     visible = (
-        history.where(F.col("load_id").isin(kept_ids))
+        history.where(in_range)
+        .join(loads.select("load_id"), "load_id", "left_semi")
         .join(
-            bounded(replaced),
+            replaced,
             history["date"].eqNullSafe(F.col("replaced_date")),
             "left",
         )

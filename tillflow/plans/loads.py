@@ -32,6 +32,7 @@ from tillflow.operators.quality import (
     warn_on_duplicate_ids,
 )
 from tillflow.plans.audit import (
+    REPLACES,
     LoadRecord,
     create_audit_tables,
     load_id_of,
@@ -117,7 +118,7 @@ def commit(
     # may rewrite rows with older stamps (an upsert keeps the rows it does
     # not match), so its few dates are listed before and after instead: file
     # names are unique, so the names not there before are its files.
-    listed = dated and operation == "replace"
+    listed = dated and operation in REPLACES
     scope = touched_dates if touched_dates is not None else batch_dates
     before = _files(wh, spec, scope) if listed else set()
     write()
@@ -139,7 +140,7 @@ def commit(
         min_date=lo,
         max_date=hi,
         files=files,
-        replaced_dates=tuple(touched_dates or ()) if operation == "replace" else (),
+        replaced_dates=tuple(touched_dates or ()) if operation in REPLACES else (),
         source=source,
     )
     record_load(wh, record)
@@ -207,15 +208,18 @@ def transaction_batch(
 ) -> DataFrame:
     """The cleaned, linked and stamped rows of the selected files, after the preconditions.
 
-    Fails when no file is selected or the clients table is missing; warns
-    when client ids repeat in the clients table.
+    ``feed_lines`` is a line table, or typed rows read from the files themselves
+    by ``read_feed_csv``; of those, a file without rows counts as absent. Fails
+    when no file is selected or the clients table is missing; warns when client
+    ids repeat in the clients table.
     """
     require_files(select_lines(feed_lines, selection).select("file_path"), selection.describe())
     clients_table = wh.name_of(CLIENTS)
     require_table(wh.spark, f"{wh.database}.{CLIENTS.name}")
     clients = wh.read(CLIENTS)
     warn_on_duplicate_ids(clients, clients_table)
-    linked = enrich(scan_feed(feed_lines, selection), clients)
+    read = scan_feed if "line_no" in feed_lines.columns else select_lines
+    linked = enrich(read(feed_lines, selection), clients)
     rows = linked.select(*ENRICHED_COLUMNS).withColumn("date", F.col("date").cast("string"))
     return _stamp(rows, committed_at)
 

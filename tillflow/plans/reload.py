@@ -49,13 +49,13 @@ def reload_day_partitions(
     try:
         dates = list(rows_per_date)
         write = functools.partial(wh.overwrite_partitions, staged, TRANSACTIONS)
-        # Logged as a replace of the touched dates; the history gets their
-        # whole new content (kept hours included), read back after the write.
+        # The history gets the touched dates' whole new content (kept hours
+        # included), read back after the write.
         return commit(
             wh,
             TRANSACTIONS,
             staged,
-            "replace",
+            "reload",
             ts,
             write,
             dates,

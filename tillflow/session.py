@@ -21,21 +21,22 @@ BROADCAST_MAX_ROWS_DEFAULT = 2_000_000
 
 
 def build_session(
-    master: str = "local[*]", app_name: str = "tillflow", shuffle_partitions: int = 8
+    master: str = "local[*]", app_name: str = "tillflow", shuffle_partitions: int | None = None
 ) -> SparkSession:
-    """A session with adaptive execution on, for command-line runs and tests."""
-    return (
+    """A session with adaptive execution on, for interactive use on one machine."""
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
         # Remove checkpoint files of size-checked join sides once unreferenced.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 def broadcast_max_rows(spark: SparkSession) -> int:

@@ -232,6 +232,24 @@ def file_dates(lines: DataFrame, selection: FileSelection = FileSelection.all_fi
     )
 
 
+def landing_reader(reader, selection: FileSelection):
+    """A batch or stream reader set up for landing files, every field as text."""
+    return (
+        reader.schema(", ".join(f"{name} STRING" for name in FEED_FIELDS))
+        .option("sep", ";")
+        .option("header", True)
+        .option("comment", "#")
+        .option("mode", "PERMISSIVE")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", selection.glob())
+    )
+
+
+def typed_files(rows: DataFrame) -> DataFrame:
+    """Rows of ``landing_reader`` with their file's URI, typed as those of a line table."""
+    return bind_feed(rows.select(F.col("_metadata.file_path").alias("file_path"), *FEED_FIELDS))
+
+
 def read_feed_csv(
     spark: SparkSession, landing_root: str, selection: FileSelection = FileSelection.all_files()
 ) -> DataFrame:
@@ -241,14 +259,4 @@ def read_feed_csv(
     base-name glob, so the scan lists only what it reads. Columns:
     ``file_path`` (the file's URI) then the declared transaction fields.
     """
-    rows = (
-        spark.read.schema(TRANSACTION_INPUT)
-        .option("sep", ";")
-        .option("header", True)
-        .option("comment", "#")
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", selection.glob())
-        .csv(landing_root)
-    )
-    return rows.select(F.col("_metadata.file_path").alias("file_path"), *FEED_FIELDS)
+    return typed_files(landing_reader(spark.read, selection).csv(landing_root))

@@ -8,13 +8,19 @@ where it stopped and never takes a file twice.
 Each micro-batch gets the cleaning and linking of the batch loads (file-name
 date, event time, client account). Rows with an account are appended to the
 transactions table; rows without one go to a quarantine table with the same
-columns, instead of stopping the whole feed. Each write of a micro-batch is
-recorded in the load log with the stream's name and the batch id; a batch
-replayed after a restart finds its records and skips the writes already done.
+columns, instead of stopping the whole feed.
+
+Each micro-batch is loaded exactly once. Its load stamp is noted in
+``stream_batches`` before anything is written, and each finished write is
+recorded in the load log with the stream's id and the batch id. The id comes from
+the stream's checkpoint, so streams never take each other's batches for their own. A
+batch replayed after a stop skips its finished writes; of an unfinished one it
+removes the rows that carry the stamp, then writes them again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 
 from pyspark.sql import DataFrame
@@ -22,58 +28,91 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.operators.enrich import ENRICHED_COLUMNS, enrich, link_accounts, unknown_client_reason
-from tillflow.operators.joins import bounded
 from tillflow.operators.quality import require_table
-from tillflow.plans.audit import create_audit_tables, load_log, recorded
-from tillflow.plans.loads import commit, now
-from tillflow.plans.warehouse import Warehouse
-from tillflow.schemas import CLIENTS, FEED_FIELDS, TRANSACTION_INPUT, TRANSACTIONS, TableSpec
-from tillflow.sources.feed import FileSelection
+from tillflow.plans.audit import create_audit_tables, load_id_of, load_log, recorded
+from tillflow.plans.loads import commit, date_filter, now
+from tillflow.plans.warehouse import Warehouse, sql_string
+from tillflow.schemas import CLIENTS, TRANSACTIONS, TableSpec
+from tillflow.sources.feed import FileSelection, landing_reader, typed_files
 
 QUARANTINE = TableSpec(
     "transactions_quarantine",
     TRANSACTIONS.columns,
     partition_by=TRANSACTIONS.partition_by,
 )
+# The latest micro-batch of each stream and the load stamp of its rows.
+BATCHES = "stream_batches"
 
 
 def landing_stream(spark, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of typed rows with their file's URI."""
-    reader = (
-        spark.readStream.schema(TRANSACTION_INPUT)
-        .option("sep", ";")
-        .option("header", True)
-        .option("comment", "#")
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", FileSelection.all_files().glob())
-    )
+    reader = landing_reader(spark.readStream, FileSelection.all_files())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(landing_root).select(
-        F.col("_metadata.file_path").alias("file_path"), *FEED_FIELDS
-    )
+    return typed_files(reader.csv(landing_root))
+
+
+def remove_stamped(wh: Warehouse, spec: TableSpec, committed_at: dt.datetime) -> None:
+    """Remove the rows of a partitioned table that carry one load's stamp."""
+    # A stop can leave files in partitions that the catalog does not know yet.
+    wh.spark.sql(f"ALTER TABLE {wh.name_of(spec)} RECOVER PARTITIONS")
+    stamped = F.col("ingestion_ts").eqNullSafe(F.lit(committed_at).cast("timestamp"))
+    dates = [r["date"] for r in wh.read(spec).where(stamped).select("date").distinct().collect()]
+    if not dates:
+        return
+    others = wh.stage(wh.read(spec).where(date_filter(dates) & ~stamped), spec)
+    try:
+        wh.replace_dates(others, dates, spec)
+    finally:
+        wh.drop_staged(others)
 
 
 class TransactionStream:
-    """foreachBatch writer: link, split by account, append, record."""
+    """foreachBatch writer: link, split by account, append, record.
 
-    def __init__(self, wh: Warehouse, stream_name: str) -> None:
+    ``stream_id`` names the stream where batches do not come from a running one.
+    """
+
+    def __init__(self, wh: Warehouse, stream_id: str | None = None) -> None:
         self.wh = wh
-        self.stream_name = stream_name
+        self.stream_id = stream_id
         require_table(wh.spark, f"{wh.database}.{CLIENTS.name}")
         wh.create_database()
         wh.create_table(TRANSACTIONS)
         wh.create_table(QUARANTINE)
         create_audit_tables(wh)
+        wh.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {wh.qualified(BATCHES)} (batch_id BIGINT, committed_at TIMESTAMP,"
+            " stream STRING) USING parquet PARTITIONED BY (stream)"
+        )
+
+    def _begin(self, stream: str, batch_id: int, todo: list[TableSpec]) -> dt.datetime:
+        """The batch's load stamp: a new one, or that of an earlier try, whose rows are removed."""
+        wh = self.wh
+        same = (F.col("stream") == stream) & (F.col("batch_id") == batch_id)
+        tried = wh.spark.table(wh.qualified(BATCHES)).where(same)
+        stamp = tried.select(F.unix_micros("committed_at")).first()
+        if stamp is not None:
+            committed_at = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=stamp[0])
+            for spec in todo:
+                remove_stamped(wh, spec, committed_at)
+            return committed_at
+        committed_at = now()
+        wh.spark.sql(
+            f"INSERT OVERWRITE TABLE {wh.qualified(BATCHES)} PARTITION (stream = {sql_string(stream)})"
+            f" SELECT {batch_id}, timestamp_micros({load_id_of(committed_at)})"
+        )
+        return committed_at
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         wh = self.wh
-        source = f"stream:{self.stream_name}:{batch_id}"
+        context = wh.spark.sparkContext
+        stream = self.stream_id or context.getLocalProperty("sql.streaming.queryId")
+        source = f"stream:{stream}:{batch_id}"
         todo = [spec for spec in (TRANSACTIONS, QUARANTINE) if not recorded(wh, spec.name, source)]
         if not todo:
             return
-        committed_at = now()
+        committed_at = self._begin(stream, batch_id, todo)
         linked = enrich(batch, wh.read(CLIENTS)).select(*ENRICHED_COLUMNS)
         stamped = linked.withColumn("date", F.col("date").cast("string")).withColumn(
             "ingestion_ts", F.lit(committed_at).cast("timestamp")
@@ -118,7 +157,7 @@ def start_transaction_stream(
         landing_stream(wh.spark, landing_root, max_files_per_trigger)
         .writeStream.queryName(stream_name)
         .option("checkpointLocation", checkpoint_location)
-        .foreachBatch(TransactionStream(wh, stream_name))
+        .foreachBatch(TransactionStream(wh))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -139,8 +178,7 @@ def quarantine_summary(wh: Warehouse) -> DataFrame:
     ``source``, ``reason``, ``rows``.
 
     The held rows are reduced map-side to one row per (batch, reason)
-    before the shuffle; the load log holds one row per write and is joined
-    after counting it.
+    before the shuffle; the load log holds one row per write.
     """
     held = wh.read(QUARANTINE).select("client_id", F.col("ingestion_ts").alias("committed_at"))
     relinked = link_accounts(held, wh.read(CLIENTS))
@@ -151,6 +189,6 @@ def quarantine_summary(wh: Warehouse) -> DataFrame:
     batches = load_log(wh).where(F.col("table_name") == QUARANTINE.name).select(
         "load_id", "committed_at", "source"
     )
-    return per_batch.join(bounded(batches), "committed_at").select(
+    return per_batch.join(batches, "committed_at").select(
         "load_id", "committed_at", "source", "reason", "rows"
     )
