@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-RAW_TABLES = ("client_extract", "product_extract", "store_extract", "txn_feed")
+RAW_TABLES = ("client_extract", "client_extract_next", "product_extract", "store_extract", "txn_feed")
 
 
 def normalize(value):

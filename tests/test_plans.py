@@ -69,7 +69,7 @@ def test_side_over_the_limit_is_not_broadcast(spark):
     "name",
     ["scan_feed", "enrich_transactions", "hourly_activity", "feed_quality_report", "malformed_feed_rows",
      "duplicate_transactions", "client_join_fanout", "parse_store_coordinates", "daily_store_units",
-     "store_hours_violations"],
+     "store_hours_violations", "latest_transactions", "account_profile", "brand_sales"],
 )
 def test_jobs_run_without_python_udfs(spark, sf001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf001))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators import reports
+from tillflow.operators import reports, sales
 from tillflow.operators.dedup import distinct_rows
 from tillflow.operators.enrich import ENRICHED_COLUMNS, clients_table_rows, enrich
 from tillflow.operators.quality import duplicate_ids, require_files
@@ -115,6 +115,29 @@ def daily_store_units(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.daily_store_units(_enriched(RawZone(spark, raw_dir)))
 
 
+def latest_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One current version of every ticket line: the one delivered last."""
+    latest = sales.latest_versions(_feed(RawZone(spark, raw_dir)))
+    return latest.select(
+        "transaction_id", "client_id", "product_id", "quantity", "store_id",
+        "datetime_ts", "date", "hour", "file_path", "versions",
+    )
+
+
+def account_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What each account bought, when and where, with clients of the newest extract."""
+    raw = RawZone(spark, raw_dir)
+    clients = clients_table_rows(client_rows(raw.next_client_lines()))
+    return sales.account_profile(sales.latest_versions(_feed(raw)), clients)
+
+
+def brand_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Units sold per date, brand and store type."""
+    raw = RawZone(spark, raw_dir)
+    products, stores = product_rows(raw.product_lines()), store_rows(raw.store_lines())
+    return sales.brand_sales(sales.latest_versions(_feed(raw)), products, stores)
+
+
 def store_hours_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rows sold outside their store's opening hours, with the store's window."""
     raw = RawZone(spark, raw_dir)

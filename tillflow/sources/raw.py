@@ -2,6 +2,7 @@
 
 * ``client_extract``, ``product_extract``, ``store_extract``: the lines of the
   three extract files, one text column per field, header excluded.
+* ``client_extract_next``: the client extract delivered after ``client_extract``.
 * ``txn_feed``: every line of every landing file, with its ``file_path``
   (relative to the landing root) and 1-based ``line_no``; one text column per
   field, NULL where the line ended before that field.
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 CLIENT_EXTRACT = "client_extract"
+NEXT_CLIENT_EXTRACT = "client_extract_next"
 PRODUCT_EXTRACT = "product_extract"
 STORE_EXTRACT = "store_extract"
 TXN_FEED = "txn_feed"
@@ -34,6 +36,9 @@ class RawZone:
     def client_lines(self) -> DataFrame:
         return self.table(CLIENT_EXTRACT)
 
+    def next_client_lines(self) -> DataFrame:
+        return self.table(NEXT_CLIENT_EXTRACT)
+
     def product_lines(self) -> DataFrame:
         return self.table(PRODUCT_EXTRACT)
 
