@@ -99,11 +99,10 @@ class Automaton:
         """Natural log-likelihood of ``string`` for each of its characters."""
         state, total, kinds = 0, 0.0, len(self.symbols) + 2
         for symbol in string.translate(_CLASS_OF):
-            if symbol not in self.next[state]:
-                return -math.inf
             seen = self.used[state][symbol] + 0.01
             total += math.log(seen / (self.reached[state] + kinds / 100))
             total += _SPREAD.get(symbol, 0.0)
-            state = self.next[state][symbol]
+            # A symbol that no example has here costs much, but the rest still counts.
+            state = self.next[state].get(symbol, state)
         total += math.log((self.ended[state] + 0.01) / (self.reached[state] + 0.1))
         return total / max(1, len(string))

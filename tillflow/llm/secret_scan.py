@@ -2,19 +2,22 @@
 
 Three patterns find assigned values, access keys and hexadecimal keys. From the
 credentials they find, one probabilistic automaton for each kind learns its
-format. Every other run of key characters is then scored; one that an automaton
-finds as likely as its own examples, and likelier than ordinary words, is a
-``format`` span. Spans count code points; their end is exclusive.
+format. Every other run of key characters is then scored by the automata and by a
+model of ordinary runs, learned from the rest of the texts; one that an automaton
+finds far likelier is a ``format`` span. Spans count code points; their end is
+exclusive.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +42,12 @@ PATTERNS = {
 }
 #: Runs that are long enough for the hex pattern; shorter ones need not be found at all.
 _LONG_HEX = re.compile(r"[0-9a-f]{16,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
+#: Each key character's number, from 1; all other bytes are 0.
+_NUMBERS = np.zeros(256, np.int64)
+_KEY_CHARS = [byte for byte in range(128) if re.match(r"[A-Za-z0-9+/_.=-]", chr(byte))]
+_NUMBERS[_KEY_CHARS] = np.arange(1, len(_KEY_CHARS) + 1)
+_SIZE = len(_KEY_CHARS) + 1
 Span = tuple[int, int, int]  # start, number of the kind, end
 
 
@@ -55,24 +63,57 @@ def pattern_spans(text: str) -> list[tuple[Span, str]]:
     return sorted(found)
 
 
+def ordinary_pairs(text: str, spans: list[Span]) -> np.ndarray:
+    """How often each pair of neighbouring characters occurs outside of ``spans``.
+
+    Pairs are numbered by both characters; all but key characters are one.
+    """
+    rest, done = [], 0
+    for start, _, end in spans:
+        if start > done:
+            rest.append(text[done:start])
+        done = max(done, end)
+    rest.append(text[done:])
+    codes = _NUMBERS[np.frombuffer(f" {' '.join(rest)} ".encode("ascii", "replace"), np.uint8)]
+    return np.bincount(codes[:-1] * _SIZE + codes[1:], minlength=_SIZE * _SIZE)
+
+
+class OrdinaryRuns:
+    """How likely each key character follows the one before it in ordinary runs that go on."""
+
+    def __init__(self, pairs: np.ndarray | None = None):
+        pairs = np.zeros(_SIZE * _SIZE) if pairs is None else pairs
+        inner = pairs.reshape(_SIZE, _SIZE)[:, 1:]
+        single = (inner.sum(0) + 1) / (inner.sum() + _SIZE - 1)
+        self.logs = np.log((inner + single) / (inner.sum(1, keepdims=True) + 1))
+
+    def score(self, string: str) -> float:
+        """Natural log-likelihood of a run of key characters, given its length."""
+        codes = _NUMBERS[np.frombuffer(f" {string}".encode(), np.uint8)]
+        return float(self.logs[codes[:-1], codes[1:] - 1].sum())
+
+
 class Formats:
-    """An automaton for each kind of credential and the least score that its examples reach."""
-
-    def __init__(self, examples: dict[str, list[str]], missed: float = 0.02):
-        self.known = []
-        for kind in sorted(examples):
-            strings = sorted(examples[kind])
-            # Scored by an automaton that has not seen them, examples show what new ones reach.
-            fitted, held = strings[::2], strings[1::2]
-            if held:
-                automaton = Automaton(fitted)
-                scores = sorted(map(automaton.score, held))
-                least = scores[int(missed * len(scores))]
-                self.known.append((automaton, max(least, -3.2)))
+    """An automaton for each kind of credential, and the ordinary runs to compare with.
+
+    A run fits if an automaton finds it ``odds`` times likelier than ordinary runs do:
+    texts hold far more of those than credentials.
+    """
+
+    def __init__(
+        self, examples: dict[str, list[str]], pairs: np.ndarray | None = None, odds: float = 1e6
+    ):
+        # A single example shows no format.
+        self.known = [Automaton(sorted(examples[k])) for k in sorted(examples) if len(examples[k]) > 1]
+        self.ordinary, self.least = OrdinaryRuns(pairs), math.log(odds)
+
+    def ratio(self, string: str) -> float:
+        """Natural logarithm of the best automaton's likelihood over that of ordinary runs."""
+        best = max((a.score(string) for a in self.known), default=-math.inf)
+        return best * len(string) - self.ordinary.score(string)
 
     def fits(self, string: str) -> bool:
-        has_digit = any(char in "0123456789" for char in string)
-        return has_digit and any(a.score(string) >= least for a, least in self.known)
+        return self.ratio(string) >= self.least
 
 
 def all_spans(text: str, formats: Formats) -> tuple[list[Span], list[Span]]:
@@ -97,28 +138,38 @@ def learn_formats(documents: DataFrame, per_kind: int = 400) -> Formats:
     """Learn from ``per_kind`` of the distinct credentials of each kind that the patterns find.
 
     All texts are searched; the credentials with the smallest hashes are the sample.
+    What the patterns leave of all texts shows ordinary runs.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(kinds: list[str], values: list[str], counts: list[int]) -> pa.RecordBatch:
+            arrays = [pa.array(kinds, pa.string()), pa.array(values, pa.string())]
+            arrays.append(pa.array(counts, pa.int64()))
+            return pa.RecordBatch.from_arrays(arrays, ["kind", "value", "n"])
+
+        pairs = np.zeros(_SIZE * _SIZE, np.int64)
         for batch in batches:
-            found = {
-                (KINDS[kind], value)
-                for text in batch.column(0).to_pylist()
-                for (_, kind, _), value in pattern_spans(text or "")
-            }
+            found = set()
+            for text in batch.column(0).to_pylist():
+                own = pattern_spans(text)
+                found.update((KINDS[kind], value) for (_, kind, _), value in own)
+                pairs += ordinary_pairs(text, [span for span, _ in own])
             kinds, values = zip(*found, strict=True) if found else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(kinds, pa.string()), pa.array(values, pa.string())], ["kind", "value"]
-            )
+            yield rows(kinds, values, [1] * len(found))
+        seen = np.flatnonzero(pairs)
+        yield rows(["pair"] * len(seen), list(map(str, seen)), pairs[seen])
 
     texts = documents.select("text").filter("text is not null")
-    found = stored(texts.mapInArrow(extract, "kind string, value string"), "credentials")
+    found = stored(texts.mapInArrow(extract, "kind string, value string, n long"), "credentials")
     examples = {}
     for kind in PATTERNS:
         own = found.filter(F.col("kind") == kind).select("value").distinct()
         drawn = own.orderBy(F.xxhash64("value"), "value").limit(per_kind).collect()
         examples[kind] = [row.value for row in drawn]
-    return Formats(examples)
+    pairs = np.zeros(_SIZE * _SIZE)
+    for pair, n in found.filter("kind = 'pair'").groupBy("value").agg(F.sum("n")).collect():
+        pairs[int(pair)] = n
+    return Formats(examples, pairs)
 
 
 def scan(documents: DataFrame, formats: Formats) -> DataFrame:
