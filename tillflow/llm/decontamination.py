@@ -110,8 +110,10 @@ class PassageIndex:
             return nothing
         edits = self.align(codes, window, start - self.reach)
         good = edits <= self.edits[window]
-        text = owner[np.clip(start[good] + self.reach - margin, 0, len(owner) - 1)]
-        return text, window[good], edits[good]
+        window, edits = window[good], edits[good]
+        # An occurrence may begin anywhere in its band; half a window on, it has surely begun.
+        inside = start[good] + self.reach + self.lengths[window] // 2 - margin
+        return owner[np.clip(inside, 0, len(owner) - 1)], window, edits
 
     def align(self, codes: np.ndarray, window: np.ndarray, start: np.ndarray) -> np.ndarray:
         """Fewest edits that turn each window into text that begins in its band at ``start``."""
