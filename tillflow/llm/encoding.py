@@ -25,13 +25,12 @@ class TextEncoder:
     pre-tokenizers of the supported vocabularies always end a token between
     chunks, so the ids of a text are those of its chunks, one after another. Words
     repeat, so few chunks reach the tokenizer. Vocabularies that drop white space
-    get the words alone. Special tokens' strings in a text are ordinary text.
+    get the words alone. Special tokens' strings in a text get those tokens' ids.
     """
 
     def __init__(self, definition: str, most_chunks: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.most_chunks = most_chunks
         self.known: dict[str, bytes] = {}
         spaced, plain = (self.tokenizer.encode(x, add_special_tokens=False) for x in (" a\n", "a"))
