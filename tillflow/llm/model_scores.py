@@ -55,7 +55,7 @@ def contexts(classes: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndarr
     """The class before each token and the one before that; texts begin after ends."""
     last = np.concatenate([[end], classes[:-1]])
     before = np.concatenate([[end, end], classes[:-2]])[: len(classes)]
-    before[np.minimum(first[:-1] + 1, len(classes) - 1)] = end
+    before[first[:-1]] = end
     return last, before
 
 
