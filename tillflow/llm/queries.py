@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.decontamination import find_passages
 from tillflow.llm.encoding import read_definition
+from tillflow.llm.exact_copies import exact_copies
 from tillflow.llm.language import fit, identify
 from tillflow.llm.line_dedup import repeated_lines
 from tillflow.llm.line_quality import clean
@@ -16,6 +17,7 @@ from tillflow.llm.model_scores import score
 from tillflow.llm.near_duplicates import near_duplicates
 from tillflow.llm.packing import pack
 from tillflow.llm.secret_scan import learn_formats, scan
+from tillflow.llm.token_alignment import alignment_scores
 from tillflow.llm.token_files import read_token_files, write_token_files
 from tillflow.llm.warc import normalise, read_archives, write_archives
 
@@ -91,3 +93,15 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that repeats an earlier one, up to one word, with that line's place."""
     return repeated_lines(documents(spark, folder))
+
+
+def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the copy that stays, and how many there are."""
+    return exact_copies(documents(spark, folder))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the tokens of two vocabularies correspond in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return alignment_scores(documents(spark, folder), tokenizer("byte_bpe_50k.json"), model)
