@@ -36,7 +36,7 @@ _LETTERS = bytes(
 _BASE = 0x9E3779B97F4A7C15
 
 
-def word_counts(documents: DataFrame, least_letters: int, most_held: int = 500_000) -> DataFrame:
+def word_counts(documents: DataFrame, least_letters: int, most_held: int = 150_000) -> DataFrame:
     """How often each word of at least ``least_letters`` letters occurs in all texts.
 
     A word is a longest run of the letters A to Z, in either case, and U+00C0 to U+00FF.
@@ -44,13 +44,12 @@ def word_counts(documents: DataFrame, least_letters: int, most_held: int = 500_0
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                chars = (text.as_py() or "").encode("latin-1", "replace")
-                totals.update(chars.translate(_LETTERS).split())
-                if len(totals) > most_held:
-                    yield rows(totals)
-                    totals.clear()
+        for text in (text for batch in batches for text in batch["text"]):
+            chars = (text.as_py() or "").encode("latin-1", "replace")
+            totals.update(chars.translate(_LETTERS).split())
+            if len(totals) > most_held:
+                yield rows(totals)
+                totals.clear()
         yield rows(totals)
 
     def rows(totals: Counter[bytes]) -> pa.RecordBatch:
