@@ -20,7 +20,8 @@ with open(f"{FOLDER}/piece_bpe_32k.model", "rb") as file:
 
 TEXTS = [
     None, "", " ", "  ", "a", "a ", " a  b \n\n  c\t d\n", "\n", "The miller's 12 sacks, e.g. flour.\nNo more",
-    "<|endoftext|> <s> </s><0x0A>", "naïve café 東京 😀 ▁ gone", "naïve café 東京 😀\xa0x \x85 y\x1c z", "the the the " * 900, "é" * 3000,
+    "<|endoftext|> <s> </s><0x0A>", "naïve café 東京 😀 ▁ gone", "naïve café 東京 😀\xa0x \x85 y\x1c z", "if (a) {\r\n  b;\r\n}\r\rend\r\n c.",
+    "the the the " * 900, "é" * 3000,
 ]
 
 

@@ -11,11 +11,11 @@ from itertools import chain
 from tokenizers import Tokenizer
 
 # White space as Unicode defines it (the White_Space property).
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Letters up to a comma, a full stop, white space or the end: a token ends there too.
-_LETTERS = rf"[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+(?=[.,{_SPACE}]|$)"
-_CHUNK = re.compile(f"[{_SPACE}]*{_LETTERS}|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_WORD = re.compile(f"{_LETTERS}|[^{_SPACE}]+")
+_LETTERS = rf"[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+(?=[.,{SPACE}]|$)"
+CHUNK = re.compile(f"[{SPACE}]*{_LETTERS}|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+_WORD = re.compile(f"{_LETTERS}|[^{SPACE}]+")
 
 
 class TextEncoder:
@@ -34,7 +34,7 @@ class TextEncoder:
         self.most_chunks = most_chunks
         self.known: dict[str, bytes] = {}
         spaced, plain = (self.tokenizer.encode(x, add_special_tokens=False) for x in (" a\n", "a"))
-        self.split = (_WORD if spaced.ids == plain.ids else _CHUNK).findall
+        self.split = (_WORD if spaced.ids == plain.ids else CHUNK).findall
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""

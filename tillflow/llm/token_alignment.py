@@ -18,9 +18,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tillflow.llm.encoding import CHUNK, SPACE
 from tillflow.llm.hashed_words import slices
 from tillflow.llm.storage import stored
 
@@ -47,10 +49,8 @@ BLOCKS = pa.schema(
         *((name, pa.binary()) for name in ("lists", "bitmaps")),
     ]
 )
-_SPACE, _VISIBLE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-#: From a space to the next one that follows a visible character. Both tokenizers end a
-#: token there, so a text's tokens are those of its chunks.
-_CHUNK = re.compile(rf" {_SPACE}*{_VISIBLE}*(?:(?! ){_SPACE}+{_VISIBLE}*)*")
+#: Pieces may join a carriage return to the sign before it, so a chunk goes on there.
+_CHUNK = re.compile(rf"(?:{CHUNK.pattern})(?:\r[{SPACE}]*[^{SPACE}]*)*")
 
 
 class Aligned(NamedTuple):
@@ -63,7 +63,10 @@ class Aligned(NamedTuple):
 
 
 class Aligner:
-    """Aligns texts chunk by chunk and remembers the chunks it has seen."""
+    """Aligns texts chunk by chunk and remembers the chunks it has seen.
+
+    Both tokenizers end a token between chunks, so a text's tokens are those of its chunks.
+    """
 
     def __init__(self, definition: str, model: bytes, most_chunks: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
@@ -91,27 +94,35 @@ class Aligner:
         if len(self.known) > self.most_chunks:
             self.known = {}
         new = list(set(chain.from_iterable(split)) - self.known.keys())
-        ids_a = (found.ids for found in self.a.encode_batch_fast(new, add_special_tokens=False))
-        # The model puts a space before a text itself, but not before an empty one.
-        ids_b = self.b.encode([chunk[1:] for chunk in new], num_threads=1)
+        ids_a = self.a.encode_batch_fast(new, add_special_tokens=False)
+        for chunk, one, two in zip(new, ids_a, self._pieces(new), strict=True):
+            self.known[chunk] = self._aligned(chunk.encode(), one.ids, two)
+        return [[*map(self.known.__getitem__, chunks)] for chunks in split]
+
+    def _pieces(self, chunks: list[str]) -> list[list[int]]:
+        """Ids of the second kind. The model puts a space before every text but an empty one."""
+        spaced = [chunk[0] == " " for chunk in chunks]
+        texts = [chunk[1:] if own else "\n" + chunk for chunk, own in zip(chunks, spaced)]
+        found = self.b.encode(texts, num_threads=1)
         space = [self.b.piece_to_id("▁")]
-        for chunk, one, two in zip(new, ids_a, ids_b, strict=True):
-            self.known[chunk] = self._aligned(chunk.encode(), one, two or space)
-        return [[self.known[chunk] for chunk in chunks] for chunks in split]
+        return [(ids or space) if own else ids[2:] for ids, own in zip(found, spaced)]
 
     def _aligned(self, chunk: bytes, one: list[int], two: list[int]) -> Aligned | None:
         a, b = [self.a_bytes[i] for i in one], [self.b_bytes[i] for i in two]
         if b"".join(a) != chunk or b"".join(b) != chunk:
             return None
-        ends_a = {end: i for i, end in enumerate(accumulate(map(len, a)), 1)}
-        groups, pairs, i, j = [], [], 0, 0
-        for k, end in enumerate(accumulate(map(len, b)), 1):
-            if end in ends_a:
-                stop = ends_a[end]
-                groups.append(f"{','.join(map(str, one[i:stop]))}|{','.join(map(str, two[j:k]))}")
-                pairs.append(one[stop - 1] << ID_BITS | two[k - 1])
-                i, j = stop, k
-        return Aligned(len(one), len(two), ";".join(groups), np.array(pairs, np.int64).tobytes())
+        groups, pairs = [], array("q")
+        i = j = m = end_a = end_b = 0
+        for n, piece in enumerate(b, 1):
+            end_b += len(piece)
+            while end_a < end_b:
+                end_a += len(a[m])
+                m += 1
+            if end_a == end_b:
+                groups.append(f"{','.join(map(str, one[i:m]))}|{','.join(map(str, two[j:n]))}")
+                pairs.append(one[m - 1] << ID_BITS | two[n - 1])
+                i, j = m, n
+        return Aligned(len(one), len(two), ";".join(groups), pairs.tobytes())
 
 
 @lru_cache(maxsize=1)
@@ -146,9 +157,9 @@ def from_bitmaps(row: dict) -> tuple[np.ndarray, np.ndarray]:
 def _block(own: Aligner, ids: list[int | None], texts: list[str | None]) -> dict:
     """One row of ``align``."""
     found = own.align([text or "" for text in texts])
-    found = [[] if None in chunks else chunks for chunks in found]
-    links = [b"".join([chunk.pairs for chunk in chunks]) for chunks in found]
-    groups = [";".join([chunk.groups for chunk in chunks]) for chunks in found]
+    found = [tuple(zip(*chunks)) if chunks and None not in chunks else ((), (), (), ()) for chunks in found]
+    n_a, n_b, groups, links = zip(*found) if found else ((), (), (), ())
+    groups, links = [";".join(x) for x in groups], [b"".join(x) for x in links]
     n_links = [len(pairs) // 8 for pairs in links]
     owner = np.repeat(np.arange(len(links)), n_links)
     entries = np.frombuffer(b"".join(links), np.int64) * BLOCK + owner
@@ -159,8 +170,8 @@ def _block(own: Aligner, ids: list[int | None], texts: list[str | None]) -> dict
     keys, sizes, lists, bitmaps = to_bitmaps(digit << 2 * ID_BITS | having // BLOCK, having % BLOCK)
     return {
         "doc_id": ids,
-        "n_a": [sum([chunk.n_a for chunk in chunks]) for chunks in found],
-        "n_b": [sum([chunk.n_b for chunk in chunks]) for chunks in found],
+        "n_a": [*map(sum, n_a)],
+        "n_b": [*map(sum, n_b)],
         "n_links": n_links,
         "groups_sha256": [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in groups],
         "keys": keys,
@@ -204,8 +215,8 @@ def pair_counts(blocks: DataFrame) -> DataFrame:
             for row in batch.to_pylist():
                 keys, places = from_bitmaps(row)
                 pairs = keys & (1 << 2 * ID_BITS) - 1
-                held, first = np.unique(np.unique(pairs * BLOCK + places) // BLOCK, return_index=True)
-                n_documents = np.diff(first, append=len(np.unique(pairs * BLOCK + places)))
+                union = np.unique(pairs * BLOCK + places) // BLOCK
+                held, n_documents = np.unique(union, return_counts=True)
                 links = np.zeros(len(held), np.int64)
                 np.add.at(links, np.searchsorted(held, pairs), 1 << (keys >> 2 * ID_BITS))
                 columns = [pa.array(x) for x in (held, links, n_documents)]
