@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from tillflow.plans import loads, reload
 from tillflow.plans.audit import LoadRecord
+from tillflow.plans.backfill import backfill_transactions
 from tillflow.plans.warehouse import Warehouse
-from tillflow.sources.feed import FileSelection, read_feed_csv
+from tillflow.sources.feed import FileSelection, landing_files, read_feed_csv
 
 EXTRACT_JOBS = {
     "clients": loads.load_clients,
@@ -30,10 +31,12 @@ DAY_JOBS = {
 
 def parse(arguments: list[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="tillflow", description="Load retail files into the warehouse.")
-    jobs = [*EXTRACT_JOBS, "transactions-full", *DAY_JOBS, "transactions-hour"]
+    jobs = [*EXTRACT_JOBS, "transactions-full", *DAY_JOBS, "transactions-hour", "transactions-backfill"]
     parser.add_argument("job", choices=jobs)
     parser.add_argument("path", help="extract file, or landing folder")
     parser.add_argument("--date", help="yyyy-MM-dd, for the jobs of one day")
+    parser.add_argument("--first", help="yyyy-MM-dd, for transactions-backfill")
+    parser.add_argument("--last", help="yyyy-MM-dd, for transactions-backfill")
     parser.add_argument("--hour", type=int, help="0 to 23, for transactions-hour")
     parser.add_argument("--database", default="retail")
     parser.add_argument("--location", help="folder of the database, if not Spark's warehouse folder")
@@ -42,18 +45,24 @@ def parse(arguments: list[str] | None) -> argparse.Namespace:
         parser.error(f"{found.job} needs --date")
     if found.job == "transactions-hour" and found.hour is None:
         parser.error("transactions-hour needs --hour")
+    if found.job == "transactions-backfill" and not (found.first and found.last):
+        parser.error("transactions-backfill needs --first and --last")
     return found
 
 
-def main(arguments: list[str] | None = None) -> LoadRecord:
+def main(arguments: list[str] | None = None) -> LoadRecord | list[Row]:
+    """Run one job; return what it wrote, or a backfill's report with a row for each day."""
     args = parse(arguments)
     spark = SparkSession.builder.appName(f"tillflow {args.job}").getOrCreate()
     wh = Warehouse(spark, database=args.database, location=args.location)
     if args.job in EXTRACT_JOBS:
-        lines = spark.read.option("sep", ";").option("header", True).csv(args.path)
+        lines = spark.read.option("sep", ";").option("header", True).option("quote", "").csv(args.path)
         return EXTRACT_JOBS[args.job](wh, lines)
     if args.job == "transactions-full":
         return loads.load_transactions_full(wh, read_feed_csv(spark, args.path))
+    if args.job == "transactions-backfill":
+        rows, files = read_feed_csv(spark, args.path), landing_files(spark, args.path)
+        return backfill_transactions(wh, rows, args.first, args.last, files).collect()
     if args.job == "transactions-hour":
         rows = read_feed_csv(spark, args.path, FileSelection.hour_of(args.date, args.hour))
         return loads.load_transactions_hour(wh, rows, args.date, args.hour)

@@ -31,6 +31,8 @@ from tillflow.schemas import ALL_TABLES, TableSpec
 from tillflow.session import unique_suffix
 
 LOAD_LOG = "load_log"
+# The history's property that holds the first instant, as a load id, that can still be read.
+READABLE_FROM = "tillflow.readable_from"
 # Operations that give the dates they touch new content.
 REPLACES = ("replace", "reload")
 LOAD_LOG_COLUMNS = (
@@ -247,11 +249,15 @@ def table_properties(wh: Warehouse, spec: TableSpec | str) -> DataFrame:
 def read_as_of(wh: Warehouse, spec: TableSpec, instant: dt.datetime | str) -> DataFrame:
     """A table as it stood at ``instant`` (a zoned time, or text Spark parses).
 
-    Fails for an instant before the table's first load. Needs the history.
+    Fails for an instant before the table's first load, or before the versions that
+    are still kept. Needs the history.
     """
     if not wh.keep_history:
         raise ValueError("reading as of a time needs a warehouse that keeps history")
     at = F.lit(instant).cast("timestamp") if isinstance(instant, str) else F.lit(instant)
+    expired = table_properties(wh, history_name(spec)).where(F.col("key") == READABLE_FROM)
+    if not expired.where(F.col("value").cast("bigint") > F.unix_micros(at)).isEmpty():
+        raise ValueError(f"versions of {spec.name} from before {instant} are no longer kept")
     loads = load_log(wh).where((F.col("table_name") == spec.name) & (F.col("committed_at") <= at))
     bounds = loads.agg(
         F.count(F.lit(1)).alias("n"),

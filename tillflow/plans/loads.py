@@ -26,6 +26,7 @@ from tillflow.functions import parse_latlng, whole_degrees
 from tillflow.operators.dedup import distinct_rows
 from tillflow.operators.enrich import ENRICHED_COLUMNS, clients_table_rows, enrich
 from tillflow.operators.quality import (
+    require_accounts,
     require_accounts_by_date,
     require_files,
     require_table,
@@ -49,7 +50,7 @@ def now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _stamp(df: DataFrame, committed_at: dt.datetime) -> DataFrame:
+def stamp(df: DataFrame, committed_at: dt.datetime) -> DataFrame:
     return df.withColumn("ingestion_ts", F.lit(committed_at).cast("timestamp"))
 
 
@@ -152,7 +153,7 @@ def _refresh_dimension(wh: Warehouse, spec: TableSpec, rows: DataFrame, committe
     wh.create_database()
     wh.create_table(spec)
     create_audit_tables(wh)
-    staged = wh.stage(_stamp(rows, ts), spec)
+    staged = wh.stage(stamp(rows, ts), spec)
     try:
         return commit(wh, spec, staged, "overwrite", ts, lambda: wh.overwrite(staged, spec))
     finally:
@@ -203,25 +204,31 @@ def load_stores(wh: Warehouse, store_lines: DataFrame, committed_at: dt.datetime
     return _refresh_dimension(wh, STORES, stores_rows(store_lines), committed_at)
 
 
-def transaction_batch(
-    wh: Warehouse, feed_lines: DataFrame, selection: FileSelection, committed_at: dt.datetime
-) -> DataFrame:
-    """The cleaned, linked and stamped rows of the selected files, after the preconditions.
+def linked_rows(wh: Warehouse, feed_lines: DataFrame, selection: FileSelection) -> DataFrame:
+    """The cleaned rows of the selected files, linked to the clients table, with their file.
 
     ``feed_lines`` is a line table, or typed rows read from the files themselves
-    by ``read_feed_csv``; of those, a file without rows counts as absent. Fails
-    when no file is selected or the clients table is missing; warns when client
-    ids repeat in the clients table.
+    by ``read_feed_csv``. Fails when the clients table is missing; warns when client
+    ids repeat in it.
     """
-    require_files(select_lines(feed_lines, selection).select("file_path"), selection.describe())
-    clients_table = wh.name_of(CLIENTS)
     require_table(wh.spark, f"{wh.database}.{CLIENTS.name}")
     clients = wh.read(CLIENTS)
-    warn_on_duplicate_ids(clients, clients_table)
+    warn_on_duplicate_ids(clients, wh.name_of(CLIENTS))
     read = scan_feed if "line_no" in feed_lines.columns else select_lines
     linked = enrich(read(feed_lines, selection), clients)
-    rows = linked.select(*ENRICHED_COLUMNS).withColumn("date", F.col("date").cast("string"))
-    return _stamp(rows, committed_at)
+    return linked.withColumn("date", F.col("date").cast("string"))
+
+
+def transaction_batch(
+    wh: Warehouse, feed_lines: DataFrame, selection: FileSelection, committed_at: dt.datetime
+) -> DataFrame:
+    """The stamped ``linked_rows`` of the selected files.
+
+    Fails when no file is selected; of files read by ``read_feed_csv``, one without
+    rows counts as absent.
+    """
+    require_files(select_lines(feed_lines, selection).select("file_path"), selection.describe())
+    return stamp(linked_rows(wh, feed_lines, selection).select(*ENRICHED_COLUMNS), committed_at)
 
 
 def stage_checked(
@@ -252,6 +259,9 @@ def load_transactions(
         raise ValueError(f"unknown operation {operation!r}")
     ts = committed_at or now()
     batch = transaction_batch(wh, feed_lines, selection, ts)
+    if operation == "overwrite":
+        # A rebuild stages the whole feed, so a faulty one is found before that.
+        require_accounts(batch, selection.describe())
     staged, rows_per_date = stage_checked(wh, batch, selection.describe())
     try:
         wh.create_database()

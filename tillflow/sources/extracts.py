@@ -87,7 +87,7 @@ def store_rows(lines: DataFrame) -> DataFrame:
 
 
 def read_extract_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read one extract file: ``;``-separated, header line, declared schema.
+    """Read one extract file: ``;``-separated, header line, declared schema, quotes as plain text.
 
     The read is permissive: fields bind by position, a bad number becomes
     NULL and the rest of its row survives.
@@ -96,6 +96,7 @@ def read_extract_csv(spark: SparkSession, path: str, schema: StructType) -> Data
         spark.read.schema(schema)
         .option("sep", ";")
         .option("header", True)
+        .option("quote", "")
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

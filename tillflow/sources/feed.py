@@ -23,6 +23,7 @@ in other folders are selected too.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +43,11 @@ def _check_date(value: str | dt.date) -> str:
     return text
 
 
+def name_day(name: Column) -> Column:
+    """The ten characters after a landing file's prefix: the day whose load reads it."""
+    return F.substr(name, F.lit(len(FEED_FILE_PREFIX) + 1), F.lit(10))
+
+
 @dataclass(frozen=True)
 class FileSelection:
     """Which landing files a load reads.
@@ -49,12 +55,14 @@ class FileSelection:
     * no date: every base name starting ``transactions_`` (the full load);
     * a date D: base names starting ``transactions_D`` (the daily load);
     * a date and an hour H (0-23): base name ``transactions_D_H.csv`` with H
-      written with or without one leading zero. Hour 1 does not select 10-19.
+      written with or without one leading zero. Hour 1 does not select 10-19;
+    * several dates: what a daily load of each of them reads.
     An hour without a date is rejected.
     """
 
     date: str | None = None
     hour: int | None = None
+    dates: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.date is not None:
@@ -77,6 +85,10 @@ class FileSelection:
     def hour_of(cls, date: str | dt.date, hour: int) -> FileSelection:
         return cls(date=date, hour=hour)
 
+    @classmethod
+    def days(cls, dates: Iterable[str | dt.date]) -> FileSelection:
+        return cls(dates=tuple(sorted({_check_date(date) for date in dates})))
+
     @property
     def prefix(self) -> str:
         return FEED_FILE_PREFIX + (self.date or "")
@@ -87,6 +99,8 @@ class FileSelection:
 
     def matches(self, name: Column) -> Column:
         """True for a selected base name."""
+        if self.dates:
+            return name.startswith(self.prefix) & name_day(name).isin(*self.dates)
         if self.hour is None:
             return name.startswith(self.prefix)
         return name.isin(self.hour_names())
@@ -97,12 +111,16 @@ class FileSelection:
 
     def glob(self) -> str:
         """The same selection as a file-name glob for ``pathGlobFilter``."""
+        if self.dates:
+            return self.prefix + "{" + ",".join(self.dates) + "}*"
         if self.hour is None:
             return self.prefix + "*"
         spellings = sorted({str(self.hour), f"{self.hour:02d}"})
         return self.prefix + "_{" + ",".join(spellings) + "}.csv"
 
     def describe(self) -> str:
+        if self.dates:
+            return f"{len(self.dates)} dates from {self.dates[0]} to {self.dates[-1]}"
         if self.date is None:
             return "all landing files"
         if self.hour is None:
@@ -118,6 +136,12 @@ def select_lines(lines: DataFrame, selection: FileSelection | None) -> DataFrame
     return lines.where(selection.path_hint(path) & selection.matches(base_name(path)))
 
 
+def with_redelivery(lines: DataFrame, redelivery: DataFrame) -> DataFrame:
+    """Feed lines after a later delivery: each of its files replaces the one of the same path."""
+    resent = bounded(redelivery.select("file_path").distinct())
+    return lines.join(resent, "file_path", "left_anti").unionByName(redelivery)
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_comment``, ``is_blank`` and ``is_content`` to feed lines.
 
@@ -239,12 +263,26 @@ def landing_reader(reader, selection: FileSelection):
         .option("sep", ";")
         .option("header", True)
         .option("comment", "#")
+        .option("quote", "")
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", selection.glob())
     )
 
 
+def landing_files(
+    spark: SparkSession, landing_root: str, selection: FileSelection = FileSelection.all_files()
+) -> DataFrame:
+    """The URIs (``file_path``) of the selected files, those without rows included; none is opened."""
+    found = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", selection.glob())
+        .load(landing_root)
+    )
+    return found.select(F.col("path").alias("file_path"))
+
+
 def typed_files(rows: DataFrame) -> DataFrame:
     """Rows of ``landing_reader`` with their file's URI, typed as those of a line table."""
     return bind_feed(rows.select(F.col("_metadata.file_path").alias("file_path"), *FEED_FIELDS))

@@ -6,6 +6,7 @@
 * ``txn_feed``: every line of every landing file, with its ``file_path``
   (relative to the landing root) and 1-based ``line_no``; one text column per
   field, NULL where the line ended before that field.
+* ``txn_redelivery``: the lines of landing files that were delivered again, corrected.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ NEXT_CLIENT_EXTRACT = "client_extract_next"
 PRODUCT_EXTRACT = "product_extract"
 STORE_EXTRACT = "store_extract"
 TXN_FEED = "txn_feed"
+REDELIVERY = "txn_redelivery"
 
 RAW_TABLES = (CLIENT_EXTRACT, PRODUCT_EXTRACT, STORE_EXTRACT, TXN_FEED)
 
@@ -47,3 +49,6 @@ class RawZone:
 
     def feed_lines(self) -> DataFrame:
         return self.table(TXN_FEED)
+
+    def redelivery_lines(self) -> DataFrame:
+        return self.table(REDELIVERY)
