@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators import reports, sales
+from tillflow.operators import matching, reports, sales
 from tillflow.operators.dedup import distinct_rows
 from tillflow.operators.enrich import ENRICHED_COLUMNS, clients_table_rows, enrich
+from tillflow.operators.completeness import incomplete_hours as _incomplete_hours
+from tillflow.operators.places import nearest_places, store_positions
 from tillflow.operators.quality import duplicate_ids, require_files
 from tillflow.sources import (
     FileSelection,
@@ -199,6 +201,28 @@ def landing_manifest(spark: SparkSession, raw_dir: str) -> DataFrame:
     return file_manifest(RawZone(spark, raw_dir).feed_lines(), None)
 
 
+def incomplete_hours(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every landing hour with its lines, those expected, and the stores that are short."""
+    lines = RawZone(spark, raw_dir).feed_lines()
+    return _incomplete_hours(_file_dates(lines, ALL_FILES), _scan_feed(lines, ALL_FILES))
+
+
+def suggest_known_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Client, product and store ids of the feed that no extract has, with likely known ones."""
+    raw = RawZone(spark, raw_dir)
+    extracts = {"client": raw.client_lines(), "product": raw.product_lines(), "store": raw.store_lines()}
+    tables = [lines.select(F.lit(kind).alias("kind"), F.col("id").alias("known_id")) for kind, lines in extracts.items()]
+    known = tables[0].unionAll(tables[1]).unionAll(tables[2]).where("known_id IS NOT NULL").distinct()
+    ids = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("unknown_id")) for kind in extracts))
+    used = _feed(raw).select(F.inline(ids)).where("unknown_id IS NOT NULL")
+    used = used.groupBy("kind", "unknown_id").agg(F.count("*").alias("feed_rows"))
+    unknown = used.join(known.withColumnRenamed("known_id", "unknown_id"), ["kind", "unknown_id"], "left_anti")
+    found = matching.suggest_ids(unknown.select("kind", "unknown_id"), known)
+    return unknown.join(found, ["kind", "unknown_id"], "left").select(
+        "kind", "unknown_id", "feed_rows", F.col("known_id").alias("suggested_id"), "reason"
+    )
+
+
 # Extracts ---------------------------------------------------------------------
 
 
@@ -242,3 +266,12 @@ def distinct_product_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The product extract without exactly repeated lines."""
     return distinct_rows(product_rows(RawZone(spark, raw_dir).product_lines()))
 
+
+def client_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Client ids that share accounts or e-mail addresses, directly or through others."""
+    return matching.client_groups(RawZone(spark, raw_dir).client_lines())
+
+
+def nearest_stores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """For each store the nearest other one, with the distance in metres."""
+    return nearest_places(store_positions(parse_store_coordinates(spark, raw_dir)))
