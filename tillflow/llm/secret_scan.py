@@ -19,11 +19,10 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.automata import Automaton
-from tillflow.llm.storage import stored
 
 KINDS = ("assign", "access", "hex", "format")
 #: The pattern of each kind, the group that is the credential, and its least length.
@@ -160,15 +159,16 @@ def learn_formats(documents: DataFrame, per_kind: int = 400) -> Formats:
         yield rows(["pair"] * len(seen), list(map(str, seen)), pairs[seen])
 
     texts = documents.select("text").filter("text is not null")
-    found = stored(texts.mapInArrow(extract, "kind string, value string, n long"), "credentials")
-    examples = {}
-    for kind in PATTERNS:
-        own = found.filter(F.col("kind") == kind).select("value").distinct()
-        drawn = own.orderBy(F.xxhash64("value"), "value").limit(per_kind).collect()
-        examples[kind] = [row.value for row in drawn]
-    pairs = np.zeros(_SIZE * _SIZE)
-    for pair, n in found.filter("kind = 'pair'").groupBy("value").agg(F.sum("n")).collect():
-        pairs[int(pair)] = n
+    found = texts.mapInArrow(extract, "kind string, value string, n long")
+    # Only the sample leaves the tasks; no table of credentials is written.
+    order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
+    drawn = found.groupBy("kind", "value").agg(F.sum("n").alias("n")).withColumn("rank", F.row_number().over(order))
+    examples, pairs = {kind: [] for kind in PATTERNS}, np.zeros(_SIZE * _SIZE)
+    for kind, value, n, rank in drawn.filter(F.col("rank") <= max(per_kind, len(pairs))).collect():
+        if kind == "pair":
+            pairs[int(value)] = n
+        elif rank <= per_kind:
+            examples[kind].append(value)
     return Formats(examples, pairs)
 
 
