@@ -3,7 +3,8 @@
 The new rows of every table are staged first, then the whole change is noted in
 ``pending_changes``, then each table gets its rows. Each of these writes replaces what it
 touches, so it can be repeated. After a stop, ``finish_changes`` carries a noted change
-to its end; a change that was not noted yet has touched nothing.
+to its end; a change that was not noted yet has touched nothing. ``change_or_keep`` also
+takes a change back when one of its writes fails.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillflow.plans.audit import create_audit_tables, load_id_of, recorded
+from tillflow.plans.audit import create_audit_tables, load_id_of, load_log, read_as_of, recorded
 from tillflow.plans.loads import commit
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import TableSpec
@@ -42,6 +44,44 @@ def change_tables(wh: Warehouse, parts: list[NewRows], committed_at: dt.datetime
     finish_changes(wh, [x.spec for x in parts])
 
 
+def change_or_keep(wh: Warehouse, parts: list[NewRows], committed_at: dt.datetime) -> None:
+    """``change_tables`` for whole tables; if a write fails, all get their earlier rows back.
+
+    These come from the history of a dated table, so a large one is copied only when it
+    has to be put back. Without a history, and for the small tables, they are copied first.
+    """
+    copies: dict[str, str] = {}
+    for part in parts:
+        if not (wh.keep_history and "date" in part.spec.column_names):
+            copies[part.spec.name] = wh.stage(wh.read(part.spec), part.spec)
+    try:
+        change_tables(wh, parts, committed_at)
+    except Exception:
+        _forget_changes(wh)
+        before = committed_at - dt.timedelta(microseconds=1)
+        earlier = [NewRows(part.spec, _rows_before(wh, part.spec, copies, before)) for part in parts]
+        change_tables(wh, earlier, committed_at + dt.timedelta(microseconds=1))
+        raise
+    finally:
+        for copy in copies.values():
+            wh.drop_staged(copy)
+
+
+def _rows_before(wh: Warehouse, spec: TableSpec, copies: dict[str, str], instant: dt.datetime) -> DataFrame:
+    if spec.name in copies:
+        return wh.spark.table(copies[spec.name])
+    loads = load_log(wh).where((F.col("table_name") == spec.name) & (F.col("load_id") <= load_id_of(instant)))
+    return wh.read(spec).limit(0) if loads.isEmpty() else read_as_of(wh, spec, instant)
+
+
+def _forget_changes(wh: Warehouse) -> None:
+    if wh.exists(PENDING):
+        pending = wh.spark.table(wh.qualified(PENDING)).collect()
+        wh.spark.sql(f"TRUNCATE TABLE {wh.qualified(PENDING)}")
+        for row in pending:
+            wh.drop_staged(row["staged"])
+
+
 def finish_changes(wh: Warehouse, specs: list[TableSpec]) -> None:
     """Carry out what is noted for the tables ``specs`` and not done yet."""
     if not wh.exists(PENDING):

@@ -204,6 +204,13 @@ def load_stores(wh: Warehouse, store_lines: DataFrame, committed_at: dt.datetime
     return _refresh_dimension(wh, STORES, stores_rows(store_lines), committed_at)
 
 
+def link_feed(feed_lines: DataFrame, selection: FileSelection, clients: DataFrame) -> DataFrame:
+    """The cleaned rows of the selected files with their clients' accounts, and their file."""
+    read = scan_feed if "line_no" in feed_lines.columns else select_lines
+    linked = enrich(read(feed_lines, selection), clients)
+    return linked.withColumn("date", F.col("date").cast("string"))
+
+
 def linked_rows(wh: Warehouse, feed_lines: DataFrame, selection: FileSelection) -> DataFrame:
     """The cleaned rows of the selected files, linked to the clients table, with their file.
 
@@ -214,9 +221,7 @@ def linked_rows(wh: Warehouse, feed_lines: DataFrame, selection: FileSelection)
     require_table(wh.spark, f"{wh.database}.{CLIENTS.name}")
     clients = wh.read(CLIENTS)
     warn_on_duplicate_ids(clients, wh.name_of(CLIENTS))
-    read = scan_feed if "line_no" in feed_lines.columns else select_lines
-    linked = enrich(read(feed_lines, selection), clients)
-    return linked.withColumn("date", F.col("date").cast("string"))
+    return link_feed(feed_lines, selection, clients)
 
 
 def transaction_batch(

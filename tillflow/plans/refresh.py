@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tillflow.plans.changes import NewRows, change_tables, finish_changes
 from tillflow.plans.loads import clients_rows, date_filter, now, stamp
 from tillflow.plans.warehouse import Warehouse
-from tillflow.schemas import CLIENTS, TRANSACTIONS
+from tillflow.schemas import ALL_TABLES, CLIENTS, TRANSACTIONS
 from tillflow.streaming.ingest import QUARANTINE
 
-TABLES = [CLIENTS, TRANSACTIONS, QUARANTINE]
+TABLES = [*ALL_TABLES, QUARANTINE]
 
 
 def apply_client_refresh(wh: Warehouse, client_lines: DataFrame, committed_at: dt.datetime | None = None) -> None:

@@ -148,7 +148,7 @@ class Warehouse:
         """
         if spec.partition_by:
             self.overwrite_partitions(staged, spec)
-            self._drop_absent_partitions(self.rows_of(staged), spec)
+            self.drop_absent_partitions(self.rows_of(staged), spec)
         else:
             self.replace_content(self.name_of(spec), self.conform(self.rows_of(staged), spec))
 
@@ -170,7 +170,7 @@ class Warehouse:
             raise
         self.drop_staged(old)
 
-    def _drop_absent_partitions(
+    def drop_absent_partitions(
         self, rows: DataFrame, spec: TableSpec, dates: list[str | None] | None = None
     ) -> None:
         """Drop partitions (of ``dates``, or all) that ``rows`` has no row for."""
@@ -208,7 +208,7 @@ class Warehouse:
             wanted = F.coalesce(wanted, F.lit(False)) | F.col("date").isNull()
         rows = self.rows_of(staged).where(wanted)
         self.overwrite_partitions(rows, spec)
-        self._drop_absent_partitions(rows, spec, days)
+        self.drop_absent_partitions(rows, spec, days)
 
     # Reports over a table ----------------------------------------------------
 
