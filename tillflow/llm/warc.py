@@ -70,11 +70,14 @@ def parse_headers(stream: BinaryIO) -> dict[str, str]:
 
 
 class Inflated(io.RawIOBase):
-    """The content of a gzip file of any number of members, read as a stream."""
+    """The content of a gzip file of any number of members, read as a stream.
+
+    A file that ends within a member raises ``EOFError``.
+    """
 
     def __init__(self, source: BinaryIO, portion: int = 1 << 18):
         self.source, self.portion = source, portion
-        self.inflate, self.waiting = zlib.decompressobj(31), b""
+        self.inflate, self.waiting, self.is_inside = zlib.decompressobj(31), b"", False
 
     def readable(self) -> bool:
         return True
@@ -82,19 +85,25 @@ class Inflated(io.RawIOBase):
     def readinto(self, buffer: memoryview) -> int:
         while True:
             given = self.waiting or self.source.read(self.portion)
+            if not given and self.is_inside:
+                raise EOFError("the gzip stream ends early")
             if not given:
                 return 0
             if self.inflate.eof:
                 self.inflate = zlib.decompressobj(31)
             content = self.inflate.decompress(given, len(buffer))
             self.waiting = self.inflate.unconsumed_tail or self.inflate.unused_data
+            self.is_inside = not self.inflate.eof
             if content:
                 buffer[: len(content)] = content
                 return len(content)
 
 
 def records(stream: BinaryIO) -> Iterator[tuple[str, bytes]]:
-    """(record id, record with its closing blank lines) for each record of an open stream."""
+    """(record id, record with its closing blank lines) for each record of an open stream.
+
+    A record shorter than its Content-Length raises ``EOFError``.
+    """
     while first := stream.readline():
         if not first.strip():
             continue
@@ -102,7 +111,10 @@ def records(stream: BinaryIO) -> Iterator[tuple[str, bytes]]:
         while (line := stream.readline()).strip():
             head.append(line)
         fields = parse_headers(io.BytesIO(b"".join([*head, line])))
-        block = stream.read(int(fields["content-length"]))
+        size = int(fields["content-length"])
+        block = stream.read(size)
+        if len(block) < size:
+            raise EOFError(f"record {fields['warc-record-id']} has {len(block)} of {size} bytes")
         yield fields["warc-record-id"], b"".join([*head, line, block, b"\r\n\r\n"])
 
 
