@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tillflow.llm.encoding import encoder, portions
 from tillflow.llm.storage import create_file, new_folder, open_file, stored
@@ -97,14 +98,16 @@ class SequenceFile:
 
 
 def write_token_files(
-    documents: DataFrame, definition: str, end_id: int, length: int = 2048, wide: bool = False
+    documents: DataFrame, definition: str, end_id: int, length: int = 2048
 ) -> DataFrame:
     """Encode every text and write the ids in ascending ``doc_id`` order.
 
     Returns a row per data file, in order of ``part``. Null texts are empty; null
     ids come first; rows that share an id are ordered by their text's hash.
-    ``wide`` keeps 32 bits for each id, for vocabularies of over 65,536.
+    Each id takes 16 bits, or 32 if the vocabulary or ``end_id`` goes beyond 65,535.
     """
+    largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    dtype = "<u2" if largest < 1 << 16 else "<u4"
     folder = new_folder(documents.sparkSession, "tokens")
     order = ["doc_id", "tie"]
 
@@ -118,7 +121,7 @@ def write_token_files(
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for a, b in portions(texts):
                 if data is None:
-                    data = SequenceWriter(path, length, "<u4" if wide else "<u2")
+                    data = SequenceWriter(path, length, dtype)
                     sink = create_file(f"{path}.documents")
                     index = pa.ipc.new_file(sink, DOCUMENTS)
                 encoded = encoder(definition).encode([text or "" for text in texts[a:b]])
