@@ -3,8 +3,9 @@
 Documents longer than a sequence are cut; every other one stays whole. Each
 sequence is first filled greedily with the longest piece that still fits. If a
 gap remains, its shortest piece is exchanged for two unpacked pieces that fill
-the widened gap more tightly. Pieces are packed in blocks of some thousand, far
-more than one sequence holds, so a block wastes at most part of its last one.
+the widened gap more tightly. A piece that fills a sequence needs no search. The
+others are packed in blocks of some thousand, far more than one sequence holds, so a
+block wastes at most part of its last one.
 """
 
 from __future__ import annotations
@@ -122,7 +123,8 @@ def pack(
     texts are the end token alone. Repeated rows and ids are packed each.
     """
     found = stored(pieces(documents, definition, end_id, capacity), "pieces")
-    blocks = found.filter(F.col("length") < capacity).count() // block_pieces + 1
+    short = found.filter(F.col("length") < capacity)
+    blocks = short.count() // block_pieces + 1
     block = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(blocks))
 
     def fill(table: pa.Table) -> pa.Table:
@@ -135,4 +137,8 @@ def pack(
             .append_column("offset", pa.array(offset))
         )
 
-    return found.withColumn("block", block).groupBy("block").applyInArrow(fill, PACKED)
+    # Sequences of one full piece have negative numbers, all others positive ones.
+    full = found.filter(F.col("length") == capacity).select(
+        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+    )
+    return short.withColumn("block", block).groupBy("block").applyInArrow(fill, PACKED).unionAll(full)
