@@ -5,23 +5,28 @@ into overlapping windows; a window occurs in a document if the two align with
 few edits. Such an occurrence shares at least ``length + 1 - q * (edits + 1)``
 q-grams with the window, all on neighbouring diagonals. So shared q-grams are
 counted in overlapping bands of diagonals, bands that reach the bound are kept,
-and only those are aligned.
+and only those are aligned. Items may share text, such as a common instruction: a
+window is kept once, under the smallest of their ids.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.encoding import portions
 from tillflow.llm.letters import folded
 
-FOUND = "doc_id long, item_id long, windows long, edits long"
+FOUND = "doc_id long, item_id long, windows long, edits long, shared_by long"
 _FILTER_BITS = 22
+#: Places aligned at a time, which bounds the memory.
+_ALIGNED = 50_000
 
 
 def gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
@@ -45,16 +50,18 @@ class PassageIndex:
     """Windows of benchmark items, found in texts with at most one edit per ``per_edit`` letters."""
 
     def __init__(self, items: list[tuple[int, str]], window: int = 64, q: int = 12, per_edit=20):
-        self.q, owners, windows = q, [], []
+        self.q, owners = q, {}
         for item_id, text in items:
             codes = folded([text], digits=True)[0]
             codes = codes[codes > 0]
             if len(codes) >= q:
                 last = max(0, len(codes) - window)
                 for start in [*range(0, last, window // 2), last]:
-                    windows.append(codes[start : start + window])
-                    owners.append(item_id)
-        self.owners = np.array(owners, np.int64)
+                    owners.setdefault(codes[start : start + window].tobytes(), set()).add(item_id)
+        windows = [np.frombuffer(content, np.uint32) for content in owners]
+        least = lambda ids: min((i for i in ids if i is not None), default=None)
+        self.owners = pa.array([least(ids) for ids in owners.values()], pa.int64())
+        self.shared_by = pa.array([len(ids) for ids in owners.values()], pa.int64())
         self.lengths = np.array([len(w) for w in windows], np.int64)
         self.edits = np.minimum(self.lengths // per_edit, (self.lengths + 1) // q - 1)
         self.needed = np.maximum(1, self.lengths + 1 - q * (self.edits + 1))
@@ -108,7 +115,9 @@ class PassageIndex:
         window, start = window[enough], band[enough] * self.reach
         if not len(window):
             return nothing
-        edits = self.align(codes, window, start - self.reach)
+        portions = range(0, len(window), _ALIGNED)
+        parts = (slice(a, a + _ALIGNED) for a in portions)
+        edits = np.concatenate([self.align(codes, window[p], start[p] - self.reach) for p in parts])
         good = edits <= self.edits[window]
         window, edits = window[good], edits[good]
         # An occurrence may begin anywhere in its band; half a window on, it has surely begun.
@@ -131,12 +140,13 @@ class PassageIndex:
 
 
 def find_passages(
-    documents: DataFrame, benchmark: DataFrame, block_chars: int = 20_000_000
+    documents: DataFrame, benchmark: DataFrame, block_chars: int = 4_000_000
 ) -> DataFrame:
     """Documents (doc_id, text) that hold a passage of the benchmark (item_id, text).
 
-    One row for each document and item: how many of the item's windows occur and
-    the fewest edits among them. The benchmark is taken in blocks of about
+    One row for each document and item: how many of the item's windows occur, the
+    fewest edits among them, and how many items at most share one of them. Shared windows
+    are reported for one item only. The benchmark is taken in blocks of about
     ``block_chars`` characters, each sent to every task; each block reads the
     documents once. Null and empty texts, and items of fewer than 12 letters or
     digits, match nothing. Rows that share an id are reported as one document.
@@ -151,13 +161,21 @@ def find_passages(
         part = _find_in(rows, [tuple(item) for item in block.collect()])
         found = part if found is None else found.unionAll(part)
     return found.groupBy("doc_id", "item_id").agg(
-        F.sum("windows").alias("windows"), F.min("edits").alias("edits")
+        F.sum("windows").alias("windows"), F.min("edits").alias("edits"), F.max("shared_by").alias("shared_by")
     )
 
 
+@lru_cache(maxsize=1)
+def _index(items: Broadcast) -> PassageIndex:
+    """One index for each Python worker, kept between its tasks."""
+    return PassageIndex(items.value)
+
+
 def _find_in(rows: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+    sent = rows.sparkSession.sparkContext.broadcast(items)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = PassageIndex(items)
+        index = _index(sent)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for a, b in portions(texts):
@@ -170,11 +188,12 @@ def _find_in(rows: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0)[a:b].take(pa.array(text[new])),
-                        pa.array(index.owners[window[new]]),
+                        index.owners.take(pa.array(window[new])),
                         pa.array(np.ones(new.sum(), np.int64)),
                         pa.array(edits[new]),
+                        index.shared_by.take(pa.array(window[new])),
                     ],
-                    ["doc_id", "item_id", "windows", "edits"],
+                    ["doc_id", "item_id", "windows", "edits", "shared_by"],
                 )
 
     return rows.mapInArrow(find, FOUND)
