@@ -5,7 +5,11 @@ four characters, word edges included. Each subword is hashed to a row of an
 embedding table; the mean of a text's rows feeds a softmax over the languages.
 Both are trained by stochastic gradient descent in numpy on a bounded, stratified
 sample of labelled documents. A fourth of that sample is held back to fit the
-softmax's temperature and the least score at which a prediction is accepted.
+softmax's temperature and what a prediction needs to be accepted.
+
+A softmax is sure of texts in languages it has never seen, too. So a text must also
+consist of subwords that are usual in the predicted language. The bound lies between
+held-back texts of known languages and the same texts judged without their language.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from tillflow.llm.letters import folded
 UNKNOWN = "und"
 IDENTIFIED = "doc_id long, lang_pred string, score double, accepted boolean"
 ROWS = 1 << 15
+#: Two standard deviations of a subword's log-probability.
+CHANCE = 4.0
 
 
 def subwords(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,22 +60,33 @@ def _hashed(*chars: np.ndarray) -> np.ndarray:
 class LanguageModel:
     languages: list[str]
     weights: np.ndarray  # a row of scores by language for each hashed subword
-    least_score: float
+    usual: np.ndarray  # each subword's log-probability in a language, less that language's mean
+    least_score: float = 0.0
+    least_usual: float = -np.inf
+
+    def logits(self, ids: np.ndarray, owner: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """Scores by text and language, from the subwords of ``count`` texts and their owners."""
+        sums = [np.bincount(owner, column[ids], len(count)) for column in self.weights.T]
+        return np.stack(sums, 1) / np.maximum(count, 1)[:, None]
+
+    def usualness(self, ids: np.ndarray, owner: np.ndarray, count: np.ndarray, language: np.ndarray) -> np.ndarray:
+        """How usual each text's subwords are in a language; short texts get room for chance."""
+        n = np.maximum(count, 1)
+        return np.bincount(owner, self.usual[ids, language[owner]], len(count)) / n + CHANCE / np.sqrt(n)
 
-    def logits(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Scores by text and language, and each text's number of subwords."""
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Each text's likeliest language, its probability, and whether it is accepted.
+
+        Texts without letters are ``und`` with probability 0 and not accepted.
+        """
         ids, owner = subwords(texts)
         count = np.bincount(owner, minlength=len(texts))
-        sums = [np.bincount(owner, column[ids], len(texts)) for column in self.weights.T]
-        return np.stack(sums, 1) / np.maximum(count, 1)[:, None], count
-
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text and its probability; ``und``, 0 without letters."""
-        scores, count = self.logits(texts)
-        chance = softmax(scores)
+        chance = softmax(self.logits(ids, owner, count))
         best = chance.argmax(1)
         names = [self.languages[i] if n else UNKNOWN for i, n in zip(best, count, strict=True)]
-        return names, np.where(count > 0, chance.max(1), 0.0)
+        score = np.where(count > 0, chance.max(1), 0.0)
+        is_usual = self.usualness(ids, owner, count, best) >= self.least_usual
+        return names, score, (count > 0) & (score >= self.least_score) & is_usual
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -89,7 +106,7 @@ def train(
     """Fit a model; ``rejected`` is the share of right predictions that calibration may reject."""
     languages = sorted(set(labels))
     if not languages:
-        return LanguageModel([UNKNOWN], np.zeros((ROWS, 1)), 1.0)
+        return LanguageModel([UNKNOWN], np.zeros((ROWS, 1)), np.zeros((ROWS, 1)), 1.0)
     random = np.random.default_rng(0)
     target = np.searchsorted(languages, labels)
     order = random.permutation(len(texts))
@@ -110,26 +127,57 @@ def train(
         for i in range(width):
             table[:, i] -= pace * np.bincount(ids, back[owner, i], ROWS)
         output -= pace / len(chosen) * mean.T @ error
-    model = LanguageModel(languages, table @ output, 0.0)
+    usual = usual_subwords([texts[i] for i in fitted], target[fitted], len(languages))
+    model = LanguageModel(languages, table @ output, usual)
     if len(held):
-        scores, count = model.logits([texts[i] for i in held])
-        scores, truth = scores[count > 0], target[held][count > 0]
-        if len(truth):
-            own = np.arange(len(truth))
-            scales = 2.0 ** np.arange(-4, 5)
-            loss = [-np.log(softmax(scores * s)[own, truth] + 1e-12).mean() for s in scales]
-            scale = scales[int(np.argmin(loss))]
-            model.weights = model.weights * scale
-            chance = softmax(scores * scale)
-            right = chance.argmax(1) == truth
-            if right.any():
-                model.least_score = min(0.5, float(np.quantile(chance.max(1)[right], rejected)))
+        calibrate(model, [texts[i] for i in held], target[held], rejected)
     return model
 
 
-def fit(labelled: DataFrame, per_language: int = 600) -> LanguageModel:
-    """Train on about ``per_language`` whole documents (text, lang) of each language.
-
+def usual_subwords(texts: list[str], target: np.ndarray, n_languages: int) -> np.ndarray:
+    """Log-probabilities of hashed subwords by language, less each language's mean."""
+    counts = np.full((ROWS, n_languages), 0.1)
+    for a, b in portions(texts):
+        ids, owner = subwords(texts[a:b])
+        cells = ids.astype(np.int64) * n_languages + target[a:b][owner]
+        counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
+    chance = counts / counts.sum(0)
+    return np.log(chance) - (chance * np.log(chance)).sum(0)
+
+
+def calibrate(model: LanguageModel, texts: list[str], truth: np.ndarray, rejected: float) -> None:
+    """Fit the temperature and both bounds of acceptance on texts held back from training."""
+    parts = []
+    for a, b in portions(texts):
+        ids, owner = subwords(texts[a:b])
+        count = np.bincount(owner, minlength=b - a)
+        scores = model.logits(ids, owner, count)
+        own = model.usualness(ids, owner, count, truth[a:b])
+        others = scores.copy()
+        others[np.arange(b - a), truth[a:b]] = -np.inf
+        foreign = model.usualness(ids, owner, count, others.argmax(1))
+        parts.append([x[count > 0] for x in (scores, truth[a:b], own, foreign)])
+    scores, truth, own, foreign = (np.concatenate(column) for column in zip(*parts))
+    if not len(truth):
+        return
+    row = np.arange(len(truth))
+    scales = 2.0 ** np.arange(-4, 5)
+    loss = [-np.log(softmax(scores * s)[row, truth] + 1e-12).mean() for s in scales]
+    scale = scales[int(np.argmin(loss))]
+    model.weights = model.weights * scale
+    chance = softmax(scores * scale)
+    right = chance.argmax(1) == truth
+    if right.any():
+        model.least_score = min(0.5, float(np.quantile(chance.max(1)[right], rejected)))
+        known = float(np.quantile(own[right], rejected))
+        unknown = float(np.quantile(foreign, 0.99)) if len(model.languages) > 1 else known - 1
+        model.least_usual = min(known, (known + unknown) / 2)
+
+
+def fit(labelled: DataFrame, per_language: int = 600, most_chars: int = 20_000) -> LanguageModel:
+    """Train on about ``per_language`` documents (text, lang) of each language.
+
+    Of a document longer than ``most_chars`` only so much joins the sample, which bounds it.
     Rows with a null text or language are left out. The sample is drawn by the
     text's hash, so it does not depend on how the table is stored.
     """
@@ -146,6 +194,7 @@ def fit(labelled: DataFrame, per_language: int = 600) -> LanguageModel:
         )
     )
     drawn = rows.filter(F.pmod(F.xxhash64("text"), F.lit(span)) < share[F.col("lang")])
+    drawn = drawn.select(F.substring("text", 1, most_chars).alias("text"), "lang")
     sample = sorted(drawn.distinct().limit(2 * per_language * len(counts)).collect())
     return train([row.text for row in sample], [row.lang for row in sample])
 
@@ -160,9 +209,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for a, b in portions(texts):
-                names, scores = model.predict(texts[a:b])
-                accepted = (scores > 0) & (scores >= model.least_score)
-                columns = [batch.column(0)[a:b], *map(pa.array, (names, scores, accepted))]
+                columns = [batch.column(0)[a:b], *map(pa.array, model.predict(texts[a:b]))]
                 yield pa.RecordBatch.from_arrays(
                     columns, ["doc_id", "lang_pred", "score", "accepted"]
                 )
