@@ -1,8 +1,8 @@
 """Quality rules in two steps: clean each line, then judge what is left of the document.
 
-A line fails if it is mostly signs or shouted words, looks like navigation, or is
+A line fails if it has many signs, is shouted, looks like navigation, or is
 boilerplate. Failing lines are removed; a document that loses too much of its
-text with them, or has no sentence left, is rejected. Document-wide counts come
+text with them is rejected. Document-wide counts come
 first: texts that are very short or repeat themselves are rejected outright.
 Only built-in column functions are used.
 """
@@ -16,24 +16,31 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 SIGNS = r"[^#*$%&|<>]+"
-#: Phrases that mark a line as boilerplate, in lower case.
+#: Phrases of notices, in lower case; none of them is at home in ordinary text.
 BOILERPLATE = (
     "all rights reserved",
-    "cookie",
-    "javascript",
+    "accept cookies",
+    "cookie policy",
+    "cookie settings",
+    "enable javascript",
     "licensed under",
     "lorem ipsum",
     "privacy policy",
     "released under the",
-    "sign up",
-    "subscribe to",
+    "sign up for",
+    "sign up now",
+    "subscribe to our",
     "terms of service",
     "terms of use",
+    "use cookies",
+    "uses cookies",
 )
 #: What stands between the links of a navigation line.
 SEPARATORS = "[|>»·•]+"
-#: Everything but separators and signs that prose has few of.
-UNMARKED = r"[^|>»·•#*$%&<{}\[\]^~_=\\!?]+"
+#: Everything but separators and signs that prose and program code have few of.
+UNMARKED = r"[^|>»·•#*$%&<^~\\!?]+"
+#: Shorter lines may be headings in capitals.
+LEAST_SHOUTED = 20
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -84,7 +91,8 @@ def line_fails(line: Column) -> Column:
     """Whether a line breaks a rule.
 
     Punctuation: over a tenth of it is signs. Navigation: a separator to every 30
-    characters. Boilerplate: a short line with a known phrase.
+    characters. Shouted: no letter is lower-case. Boilerplate: a short line with a known
+    phrase.
     """
     size = F.length(line)
 
@@ -96,7 +104,8 @@ def line_fails(line: Column) -> Column:
     boilerplate = F.lit(False)
     for phrase in BOILERPLATE:
         boilerplate = boilerplate | F.contains(F.lower(line), F.lit(phrase))
-    return bind(F.regexp_replace(line, UNMARKED, ""), marked) | ((size <= 200) & boilerplate)
+    shouted = (size >= LEAST_SHOUTED) & (line == F.upper(line)) & (line != F.lower(line))
+    return bind(F.regexp_replace(line, UNMARKED, ""), marked) | shouted | ((size <= 200) & boilerplate)
 
 
 def clean(documents: DataFrame, most_lost: float = 0.5) -> DataFrame:
