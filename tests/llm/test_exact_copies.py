@@ -30,3 +30,10 @@ def test_matches_grouping_by_text(spark, partitions):
 
 def test_empty_table(spark):
     assert exact_copies(spark.createDataFrame([], "doc_id long, text string"), 4).count() == 0
+
+
+def test_many_texts_in_a_partition(spark):
+    """A partition of more rows than one Arrow batch holds, with copies on both sides of a batch's end."""
+    table = spark.range(45_000).selectExpr("id AS doc_id", "CAST(id % 30000 AS STRING) AS text")
+    found = exact_copies(table, 1).groupBy("group_size", "kept").count().collect()
+    assert {tuple(row) for row in found} == {(1, True, 15_000), (2, True, 15_000), (2, False, 15_000)}

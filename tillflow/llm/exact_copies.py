@@ -66,8 +66,10 @@ def merge_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(np.concatenate([[True], changes]))
         merged = run.take(first)
         for name, reduce in (("keep_id", np.maximum), ("copies", np.add)):
+            # The field stays as it is: batches that differ in whether a column may be null don't join.
             place = merged.schema.get_field_index(name)
-            merged = merged.set_column(place, name, pa.array(reduce.reduceat(run[name].to_numpy(), first)))
+            values = pa.array(reduce.reduceat(run[name].to_numpy(), first))
+            merged = merged.set_column(place, merged.schema.field(place), values)
         rows = merged.combine_chunks().to_batches()[0]
         yield rows[:-1]
         last = [rows[-1:]]
