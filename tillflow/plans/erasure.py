@@ -12,6 +12,7 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.joins import lookup
 from tillflow.plans.audit import history_name
 from tillflow.plans.changes import finish_changes
 from tillflow.plans.client_history import CLIENT_VERSIONS
@@ -33,9 +34,9 @@ def erase_clients(wh: Warehouse, ids: DataFrame) -> None:
     the clients' history. Ids that occur nowhere are no error.
     """
     finish_changes(wh, TABLES)
-    shared_dir(wh.spark)
     # The ids may come from the very tables that lose them.
-    erased = ids.select("id").where("id IS NOT NULL").distinct().checkpoint()
+    shared_dir(wh.spark)
+    erased = lookup(ids.select("id").where("id IS NOT NULL").distinct().checkpoint())
     for spec in (TRANSACTIONS, QUARANTINE):
         for table in (spec, _history(spec)):
             _rewrite(wh, table, erased, "client_id", delete=False)
@@ -54,7 +55,8 @@ def _rewrite(wh: Warehouse, spec: TableSpec, erased: DataFrame, key: str, delete
         return
     if spec.partition_by:
         same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in spec.partition_by]
-        found = found.checkpoint()
+        # Few partitions, each with many rows: a shuffle by them would send a load to one task.
+        found = F.broadcast(found.checkpoint())
         rows = rows.join(found, functools.reduce(lambda a, b: a & b, same), "left_semi")
     if delete:
         rows = rows.where("erased IS NULL")
