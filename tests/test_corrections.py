@@ -108,6 +108,19 @@ def test_client_refresh_relinks_and_releases(spark, wh, scratch):
         assert sorted(row.id for row in wh.read(CLIENTS).collect()) == ["1", "3"]
 
 
+def test_client_refresh_reads_the_client_file_once(spark, wh, scratch):
+    streamed(spark, wh, scratch)
+    lines, read = extract_lines(spark, NEXT_CLIENTS_CSV), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    apply_client_refresh(wh, lines.mapInArrow(counted, lines.schema), committed_at=at(1))
+    assert (ids(wh), read.value) == (AFTER_REFRESH, 2)
+
+
 @pytest.mark.parametrize("writes", [1, 2])
 def test_client_refresh_can_stop_between_tables(spark, wh, scratch, monkeypatch, writes):
     streamed(spark, wh, scratch)

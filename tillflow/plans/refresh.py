@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.joins import lookup
 from tillflow.plans.changes import NewRows, change_tables, finish_changes
 from tillflow.plans.loads import clients_rows, date_filter, now, stamp
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import ALL_TABLES, CLIENTS, TRANSACTIONS
+from tillflow.session import shared_dir
 from tillflow.streaming.ingest import QUARANTINE
 
 TABLES = [*ALL_TABLES, QUARANTINE]
@@ -26,9 +28,13 @@ def apply_client_refresh(wh: Warehouse, client_lines: DataFrame, committed_at: d
     """
     ts = committed_at or now()
     finish_changes(wh, TABLES)
-    clients = clients_rows(client_lines)
-    current = clients.where("account_id IS NOT NULL").select(
-        F.col("id").alias("client_id"), F.col("account_id").alias("current")
+    shared_dir(wh.spark)
+    # Both tables are searched for changed rows first, then read again: one row per client is kept.
+    clients = clients_rows(client_lines).checkpoint()
+    current = lookup(
+        clients.where("account_id IS NOT NULL").select(
+            F.col("id").alias("client_id"), F.col("account_id").alias("current")
+        )
     )
     stored = wh.read(TRANSACTIONS).join(current, "client_id", "left")
     held = wh.read(QUARANTINE).join(current, "client_id", "left")
