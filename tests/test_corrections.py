@@ -9,6 +9,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.fixtures import extract_lines, feed_lines, write_files
 from tillflow.__main__ import main
@@ -154,6 +155,21 @@ def test_compaction_leaves_one_file_for_each_partition(spark, wh):
     assert set(spark.table(wh.name_of(TRANSACTIONS)).inputFiles()) == files
 
 
+def test_compaction_deals_rows_out_once(spark, wh, monkeypatch):
+    lines = feed_lines(spark, FILES)
+    for hour in (1, 2):
+        loads.load_transactions_daily(wh, lines, "2023-11-25", committed_at=at(hour))
+    plans, write = [], DataFrameWriter.saveAsTable
+
+    def noted(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", noted)
+    upkeep.compact(wh)
+    assert [plan for plan in plans if "Rebalance" in plan] == [] != plans
+
+
 def test_expired_versions_and_restore(spark, wh):
     lines = feed_lines(spark, FILES)
     loads.load_transactions_daily(wh, lines, "2023-11-25", committed_at=at(1))

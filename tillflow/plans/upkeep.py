@@ -52,7 +52,7 @@ def compact(wh: Warehouse, spec: TableSpec = TRANSACTIONS) -> DataFrame:
         rows, same = wh.read(spec), F.lit(True)
         for column in spec.partition_by:
             same = same & F.col(column).eqNullSafe(F.col(f"_{column}"))
-        staged = wh.stage(rows.join(F.broadcast(many), same, "left_semi"), spec)
+        staged = wh.stage(rows.join(F.broadcast(many), same, "left_semi"), spec, cluster=False)
         try:
             whole = wh.conform(wh.spark.table(staged), spec).repartition(*spec.partition_by)
             with session_conf(wh.spark, PARTITION_MODE, "dynamic"):
