@@ -13,11 +13,14 @@ words or more, one word may be added, missing or different:
 4. The words of both lines confirm the link.
 
 Lines of 40 words or more may differ in one word of 20. They are cut into
-segments where a word ends in certain characters, so a changed word moves no other cut.
-Segments of one word are too common to tell lines apart and don't count.
-With the changed segments deleted, both lines are left with the same ones. A line emits
-two of these at a time, out of the five whose hashes are smallest, and is compared with
-the earliest line that has the same two.
+segments where a word ends in certain characters, so a changed word alters at most two
+segments of each line. Of two such lines with k changes, the 2k + 1 longest segments of
+one and of the other have one in common, unless both lines have no more than 2k segments;
+such lines use their runs of three words as well, of which a changed word alters three.
+Lines that share one of these are compared by their number of words and by a sketch
+of 64 bits, of which a changed word flips two at most. No link is lost. What remains is
+compared word by word: first with the earliest line that has the same segment, and only lines
+that have no link then with all others.
 
 Earlier means a smaller document id, then a smaller line number. Only built-in
 column functions are used.
@@ -25,8 +28,6 @@ column functions are used.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +36,8 @@ from tillflow.llm.storage import stored
 LINE = ["key", "check"]
 #: Words of a line for each one that may change, beyond the first.
 PER_EDIT = 20
-#: Segments of a long line that stand for it.
-MARKS = 5
+#: Bytes of the shortest segment that counts; shorter ones are too common.
+LEAST_SEGMENT = 8
 #: White space after a word that doesn't end in a consonant or an odd digit.
 SEGMENT_END = r"[\x20\x09-\x0D](?<=[^b-df-hj-np-tv-z13579\x20\x09-\x0D][\x20\x09-\x0D])"
 
@@ -50,17 +51,49 @@ def words(line: Column) -> Column:
     return F.array_remove(found, "")
 
 
+def edits_allowed(n: Column) -> Column:
+    """How many words may change in a long line of ``n`` words."""
+    return F.floor(n / PER_EDIT).cast("int")
+
+
+def ranked(part: Column) -> Column:
+    """A hash that sorts longer parts of a line first, since fewer lines have them."""
+    rank = F.lit(255) - F.least(F.octet_length(part), F.lit(255))
+    return F.shiftleft(rank.cast("long"), 55).bitwiseXOR(F.shiftrightunsigned(F.xxhash64(part), 9))
+
+
+def line_segments(words: Column) -> Column:
+    """The ranked segments of a line."""
+    counts = lambda part: (F.octet_length(part) >= LEAST_SEGMENT) & F.contains(part, F.lit(" "))
+    segments = F.filter(F.split(F.array_join(words, " "), SEGMENT_END), counts)
+    return F.sort_array(F.transform(segments, ranked))
+
+
+def line_marks(words: Column, segments: Column) -> Column:
+    """Parts of a long line, of which two lines with few changed words share one."""
+    most = edits_allowed(F.size(words))
+    three = lambda at: ranked(F.array_join(F.slice(words, at, 3), " "))
+    runs = F.sort_array(F.transform(F.sequence(F.lit(1), F.size(words) - 2), three))
+    few = F.concat(segments, F.slice(runs, 1, 3 * most + 1))
+    enough = F.size(segments) > 2 * most
+    return F.array_distinct(F.when(enough, F.slice(segments, 1, 2 * most + 1)).otherwise(few))
+
+
+def line_sketch(words: Column) -> Column:
+    """64 bits, each telling whether an odd number of words has its hash."""
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(word), F.lit(64)))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
+
+
 def split_lines(documents: DataFrame, least_words: int) -> DataFrame:
-    """Every line with a word: its place, a hash in two parts, keys of its halves, and marks."""
+    """Every line with a word: its place, a hash in two parts, keys of its halves, and what compares long ones."""
     lines = documents.select(
         F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    found = lines.select("doc_id", "line_no", "line", words(F.col("line")).alias("words"))
+    found = lines.select("doc_id", "line_no", words(F.col("line")).alias("words"))
     n = F.size("words")
-    segments = F.filter(F.split("line", SEGMENT_END), lambda segment: F.contains(segment, F.lit(" ")))
-    hashes = F.transform(segments, lambda segment: F.xxhash64(segment))
-    marks = F.slice(F.array_sort(F.array_distinct(hashes)), 1, MARKS)
-
+    is_long = n >= 2 * PER_EDIT
+    found = found.filter(n > 0).withColumn("segments", F.when(is_long, line_segments(F.col("words"))))
     def half(longer: Column, of_end: int) -> Column:
         # The half that a line shares with one of its own length, or one word longer. Both
         # are the same for a line of an even length.
@@ -71,39 +104,48 @@ def split_lines(documents: DataFrame, least_words: int) -> DataFrame:
     halves = F.array_distinct(
         F.array(*(half(n + more, of_end) for more in (0, 1) for of_end in (0, 1)))
     )
-    return found.filter(n > 0).select(
+    long = F.struct(
+        n.alias("n"),
+        line_sketch(F.col("words")).alias("sketch"),
+        line_marks(F.col("words"), F.col("segments")).alias("marks"),
+    )
+    return found.select(
         F.struct("doc_id", "line_no").alias("place"),
         F.xxhash64("words").alias("key"),
         F.hash("words").alias("check"),
         F.when(n >= least_words, halves).alias("halves"),
-        F.when(n >= 2 * PER_EDIT, marks).alias("marks"),
+        F.when(is_long, long).alias("long"),
     )
 
 
-def line_words(documents: DataFrame, places: DataFrame, form: Callable[[Column], Column]) -> DataFrame:
-    """``form`` of the words of the lines at distinct ``places``."""
+def line_words(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """The words of the lines at ``places``, and whether any of these was found ``by_half``."""
     wanted = places.groupBy(F.col("place.doc_id").alias("owner"))
-    wanted = wanted.agg(F.collect_list("place.line_no").alias("numbers"))
+    wanted = wanted.agg(F.collect_list(F.struct("place.line_no", "by_half")).alias("numbers"))
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     chosen = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("owner"))).select(
         "doc_id", F.split("text", "\n").alias("lines"), "numbers"
     )
-    chosen = chosen.select("doc_id", "lines", F.explode("numbers").alias("line_no")).select(
+    chosen = chosen.select("doc_id", "lines", F.inline("numbers")).select(
         F.struct("doc_id", "line_no").alias("place"),
-        form(words(F.get("lines", F.col("line_no")))).alias("words"),
+        "by_half",
+        words(F.get("lines", F.col("line_no"))).alias("words"),
     )
-    return chosen.groupBy("place").agg(F.min("words").alias("words"))
+    return chosen.groupBy("place").agg(F.min("words").alias("words"), F.max("by_half").alias("by_half"))
 
 
-def changed_lines(documents: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Places of distinct lines one word away from an earlier one, and that one's place."""
+def lines_with_shared_half(firsts: DataFrame) -> DataFrame:
+    """Places of distinct lines that have a half in common with another one."""
     halves = firsts.select(F.col("first").alias("place"), F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("lines")).filter("lines > 1")
-    shared = shared.select("half")
-    places = halves.join(shared, "half", "left_semi").select("place").distinct()
+    lines = F.count("*").over(Window.partitionBy("half"))
+    return halves.select("place", lines.alias("lines")).filter("lines > 1").select("place")
+
 
-    chosen = stored(line_words(documents, places, lambda words: words), "similar-lines")
+def changed_lines(chosen: DataFrame) -> DataFrame:
+    """Places of distinct lines one word away from an earlier one, and that one's place.
 
+    ``chosen`` has the words of the lines that may be.
+    """
     # A line's hash is the exclusive or of its words' hashes, each with the word's place. A
     # running one gives the hash without each word: later words move up by one place.
     every = Window.partitionBy("place")
@@ -118,17 +160,20 @@ def changed_lines(documents: DataFrame, firsts: DataFrame) -> DataFrame:
     )
     running = F.bit_xor(F.col("here").bitwiseXOR(F.col("moved"))).over(so_far)
     without = running.bitwiseXOR(F.col("here")).bitwiseXOR(F.bit_xor("moved").over(every))
-    shortened = each.select("place", "at", F.xxhash64(without, F.col("n") - 1).alias("variant"))
-    full = each.groupBy("place", "n").agg(F.bit_xor("here").alias("hash"))
-    full = full.select(F.col("place").alias("other"), F.xxhash64("hash", "n").alias("variant"))
-
-    same_gap = shortened.groupBy("variant", "at").agg(
-        F.min("place").alias("other"), F.max("place").alias("last")
-    )
-    same_gap = same_gap.filter("other < last").drop("last")
-    replaced = shortened.join(same_gap, ["variant", "at"])
-    added = shortened.join(full, "variant")
-    pairs = replaced.select("place", "other").unionAll(added.select("place", "other"))
+    each = each.select("place", "n", "at", without.alias("without"), F.bit_xor("here").over(every).alias("whole"))
+    shortened = F.struct(F.xxhash64("without", F.col("n") - 1).alias("variant"), F.col("at").alias("gap"))
+    full = F.struct(F.xxhash64("whole", "n").alias("variant"), F.lit(-1).alias("gap"))
+    variants = F.when(F.col("at") == 0, F.array(shortened, full)).otherwise(F.array(shortened))
+    each = each.select("place", F.inline(variants))
+
+    # Sorted once for both: the whole line with this hash, and the earliest line with the same gap.
+    same = Window.partitionBy("variant").orderBy("gap").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = F.min(F.when(F.col("gap") < 0, F.col("place"))).over(same)
+    each = each.select("place", "variant", "gap", whole.alias("whole"))
+    earliest = F.min("place").over(Window.partitionBy("variant", "gap"))
+    each = each.select("place", "whole", earliest.alias("earliest"))
+    each = each.filter("whole <> place OR earliest <> place")
+    pairs = each.select("place", F.explode(F.array("whole", "earliest")).alias("other"))
     pairs = pairs.filter("place <> other").select(
         F.greatest("place", "other").alias("place"), F.least("place", "other").alias("other")
     )
@@ -146,33 +191,48 @@ def letters(words: Column) -> Column:
     return F.decode(F.unhex(codes), "UTF-32")
 
 
-def revised_lines(documents: DataFrame, firsts: DataFrame, changed: DataFrame) -> DataFrame:
+def lines_with_shared_mark(firsts: DataFrame) -> DataFrame:
+    """Long distinct lines, once for each of their marks that another one has too."""
+    each = firsts.filter("long IS NOT NULL").select(F.col("first").alias("place"), F.explode("long.marks").alias("mark"))
+    lines = F.count("*").over(Window.partitionBy("mark"))
+    shared = each.select("place", "mark", lines.alias("lines")).filter("lines > 1").drop("lines")
+    return shared.join(firsts.select(F.col("first").alias("place"), "long.n", "long.sketch"), "place")
+
+
+def alike(one: DataFrame, two: DataFrame) -> Column:
+    """Whether two long lines with a common mark may be few enough words apart."""
+    most = edits_allowed(F.least(one["n"], two["other_n"]))
+    flipped = F.bit_count(one["sketch"].bitwiseXOR(two["other_sketch"]))
+    return (one["mark"] == two["other_mark"]) & (F.abs(one["n"] - two["other_n"]) <= most) & (flipped <= 2 * most)
+
+
+def as_other(marked: DataFrame) -> DataFrame:
+    return marked.select(*(F.col(name).alias("other" if name == "place" else f"other_{name}") for name in marked.columns))
+
+
+def revised_lines(chosen: DataFrame, marked: DataFrame, changed: DataFrame) -> DataFrame:
     """Places of distinct long lines with several words changed, the earlier one's, and edits.
 
     Lines in ``changed`` have a link already; others may still link to them.
     """
-    mark = lambda i: F.get("marks", F.lit(i))
-    two = [F.when(mark(k).isNotNull(), F.xxhash64(mark(i), mark(k))) for k in range(MARKS) for i in range(k)]
-    each = firsts.filter("marks IS NOT NULL").select(F.col("first").alias("place"), F.explode(F.array(*two)).alias("mark"))
-    each = each.filter("mark IS NOT NULL")
-    shared = each.groupBy("mark").agg(F.min("place").alias("other"), F.max("place").alias("last"))
-    shared = shared.filter("other < last").drop("last")
-    pairs = each.join(shared, "mark").filter("other < place").select("place", "other").distinct()
-    pairs = pairs.join(changed.select(F.col("first").alias("place")), "place", "left_anti")
-    pairs = stored(pairs, "revised-pairs")
-
-    places = pairs.select(F.explode(F.array("place", "other")).alias("place")).distinct()
-    texts = line_words(documents, places, letters).select(
-        "place", F.length("words").alias("n"), F.col("words").alias("letters")
-    )
-    texts = stored(texts, "revised-lines")
-    others = texts.select(*(F.col(name).alias(f"other_{name}") for name in texts.columns))
-    both = pairs.join(texts, "place").join(others, F.col("other") == F.col("other_place"))
-    most = F.floor(F.least("n", "other_n") / PER_EDIT).cast("int")
-    edits = F.call_function("levenshtein", F.col("letters"), F.col("other_letters"), most)
-    near = both.select("place", "other", edits.alias("edits")).filter("edits >= 0")
-    near = near.groupBy("place").agg(F.min(F.struct("other", "edits")).alias("link"))
-    return near.select(F.col("place").alias("first"), "link.other", "link.edits")
+    texts = chosen.join(marked.select("place").distinct(), "place", "left_semi")
+    texts = stored(texts.select("place", F.size("words").alias("n"), letters(F.col("words")).alias("letters")), "long-lines")
+    others = as_other(texts)
+
+    def links(pairs: DataFrame) -> DataFrame:
+        both = pairs.select("place", "other").distinct().join(texts, "place").join(others, "other")
+        most = edits_allowed(F.least("n", "other_n"))
+        edits = F.call_function("levenshtein", F.col("letters"), F.col("other_letters"), most)
+        near = both.select("place", "other", edits.alias("edits")).filter("edits >= 0")
+        near = near.groupBy("place").agg(F.min(F.struct("other", "edits")).alias("link"))
+        return near.select(F.col("place").alias("first"), "link.other", "link.edits")
+
+    without_link = lambda linked: marked.join(linked.select(F.col("first").alias("place")), "place", "left_anti")
+    earliest = marked.groupBy("mark").agg(F.min(F.struct("place", "n", "sketch", "mark")).alias("line")).select("line.*")
+    rest, earliest = without_link(changed), as_other(earliest)
+    found = stored(links(rest.join(earliest, alike(rest, earliest) & (F.col("other") < F.col("place")))), "revised-lines")
+    rest, every = without_link(changed.select("first").unionAll(found.select("first"))), as_other(marked)
+    return found.unionAll(links(rest.join(every, alike(rest, every) & (F.col("other") < F.col("place")))))
 
 
 def one_word_apart(one: Column, two: Column) -> Column:
@@ -204,14 +264,20 @@ def repeated_lines(documents: DataFrame, least_words: int = 10) -> DataFrame:
         F.min("place").alias("first"),
         F.max("place").alias("last"),
         F.min("halves").alias("halves"),
-        F.min("marks").alias("marks"),
+        F.min("long").alias("long"),
     )
     firsts = stored(firsts, "distinct-lines")
-    changed = stored(changed_lines(documents, firsts), "changed-lines")
-    revised = revised_lines(documents, firsts, changed)
+    marked = stored(lines_with_shared_mark(firsts), "marked-lines")
+    others = as_other(marked)
+    similar = marked.join(others, alike(marked, others) & (F.col("other") != F.col("place")), "left_semi")
+    places = lines_with_shared_half(firsts).withColumn("by_half", F.lit(True))
+    places = places.unionAll(similar.select("place", F.lit(False))).groupBy("place").agg(F.max("by_half").alias("by_half"))
+    chosen = stored(line_words(documents, places), "similar-lines")
+    changed = stored(changed_lines(chosen.filter("by_half").drop("by_half")), "changed-lines")
+    revised = revised_lines(chosen, marked, changed)
     changed = stored(changed.withColumn("edits", F.lit(1)).unionAll(revised), "linked-lines")
-    earlier = firsts.drop("halves", "marks").join(changed, "first", "left").filter("other IS NOT NULL OR first < last")
-    found = lines.drop("halves", "marks").join(earlier, LINE)
+    earlier = firsts.drop("halves", "long").join(changed, "first", "left").filter("other IS NOT NULL OR first < last")
+    found = lines.drop("halves", "long").join(earlier, LINE)
     origin = F.coalesce("other", "first")
     return found.filter((F.col("place") != F.col("first")) | F.col("other").isNotNull()).select(
         "place.doc_id",
