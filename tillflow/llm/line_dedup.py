@@ -38,8 +38,8 @@ LINE = ["key", "check"]
 PER_EDIT = 20
 #: Bytes of the shortest segment that counts; shorter ones are too common.
 LEAST_SEGMENT = 8
-#: White space after a word that doesn't end in a consonant or an odd digit.
-SEGMENT_END = r"[\x20\x09-\x0D](?<=[^b-df-hj-np-tv-z13579\x20\x09-\x0D][\x20\x09-\x0D])"
+#: A segment ends with a word that ends in one of these.
+SEGMENT_ENDS = "esa."
 
 
 def words(line: Column) -> Column:
@@ -65,14 +65,17 @@ def ranked(part: Column) -> Column:
 def line_segments(words: Column) -> Column:
     """The ranked segments of a line."""
     counts = lambda part: (F.octet_length(part) >= LEAST_SEGMENT) & F.contains(part, F.lit(" "))
-    segments = F.filter(F.split(F.array_join(words, " "), SEGMENT_END), counts)
+    text = F.array_join(words, " ")
+    for end in SEGMENT_ENDS:
+        text = F.replace(text, F.lit(f"{end} "), F.lit(f"{end}\n"))
+    segments = F.filter(F.split(text, "\n"), counts)
     return F.sort_array(F.transform(segments, ranked))
 
 
 def line_marks(words: Column, segments: Column) -> Column:
     """Parts of a long line, of which two lines with few changed words share one."""
     most = edits_allowed(F.size(words))
-    three = lambda at: ranked(F.array_join(F.slice(words, at, 3), " "))
+    three = lambda at: F.xxhash64(F.slice(words, at, 3))
     runs = F.sort_array(F.transform(F.sequence(F.lit(1), F.size(words) - 2), three))
     few = F.concat(segments, F.slice(runs, 1, 3 * most + 1))
     enough = F.size(segments) > 2 * most
