@@ -19,7 +19,7 @@ from tillflow.plans.backfill import backfill_transactions, reload_corrected_days
 from tillflow.plans.refresh import TABLES, apply_client_refresh
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import CLIENTS, TRANSACTIONS
-from tillflow.session import unique_suffix
+from tillflow.session import READ_BYTES, unique_suffix
 from tillflow.sources import read_feed_csv
 from tillflow.sources.feed import with_redelivery
 from tillflow.streaming.ingest import QUARANTINE, TransactionStream
@@ -101,6 +101,25 @@ def streamed(spark, wh, scratch):
 AFTER_REFRESH = [("t1", "A9"), ("t1", "A9"), ("t2", "A2"), ("t3", "A3"), ("t4", "A9"), ("t5", "A2")]
 
 
+def test_corrected_days_are_written_in_short_reads(spark, wh, monkeypatch):
+    """A task sorts what it reads by partition, so it must not read more than it can hold."""
+    feed = feed_lines(spark, FILES)
+    backfill_transactions(wh, feed, "2023-11-25", "2023-11-25", committed_at=at(1))
+    limits = []
+    insert = DataFrameWriter.insertInto
+
+    def noted(self, table, overwrite=None):
+        if table == wh.name_of(TRANSACTIONS):
+            limits.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        return insert(self, table, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", noted)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    reload_corrected_days(wh, feed, feed.where("file_path LIKE '%2023-11-25%'"), committed_at=at(2))
+    assert limits == [READ_BYTES]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_client_refresh_relinks_and_releases(spark, wh, scratch):
     streamed(spark, wh, scratch)
     for hour in (1, 2):

@@ -20,7 +20,7 @@ from tillflow.plans.audit import create_audit_tables
 from tillflow.plans.loads import commit, date_filter, linked_rows, now, stamp
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import TRANSACTION_CONTENT, TRANSACTIONS, TableSpec
-from tillflow.session import shared_dir
+from tillflow.session import shared_dir, short_reads
 from tillflow.sources.feed import FileSelection, file_dates, name_day, select_lines
 
 # Transactions with the day whose load reads them.
@@ -90,10 +90,6 @@ def backfill_transactions(
     return load_days(wh, feed_lines, days, files, committed_at)
 
 
-def _copies(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.groupBy(*TRANSACTION_CONTENT).agg((F.count("*") * sign).alias("copies"))
-
-
 def reload_corrected_days(
     wh: Warehouse, feed_lines: DataFrame, corrected: DataFrame, committed_at: dt.datetime | None = None
 ) -> DataFrame:
@@ -107,11 +103,17 @@ def reload_corrected_days(
     named = file_dates(corrected).where("file_date IS NOT NULL")
     days = [row[0] for row in named.select(F.col("file_date").cast("string")).distinct().collect()]
     shared_dir(wh.spark)
-    touched = wh.read(TRANSACTIONS).where(date_filter([*days, None]))
-    before = _copies(touched, -1).checkpoint()
-    load_days(wh, feed_lines, sorted(days), committed_at=committed_at)
-    after = _copies(wh.read(TRANSACTIONS).where(date_filter([*days, None])), 1)
-    both = before.unionAll(after).groupBy(*TRANSACTION_CONTENT).agg(F.sum("copies").alias("copies"))
-    change = F.when(F.col("copies") > 0, "added").otherwise("removed").alias("change")
-    changed = both.where("copies <> 0").select(change, *TRANSACTION_CONTENT, F.abs("copies").alias("copies"))
-    return changed.checkpoint()
+    touched = date_filter([*days, None])
+    earlier = wh.stage(wh.read(TRANSACTIONS).where(touched), TRANSACTIONS, cluster=False)
+    try:
+        load_days(wh, feed_lines, sorted(days), committed_at=committed_at)
+        # Both states are counted in one aggregate, so each row is shuffled once.
+        before = wh.spark.table(earlier).select(*TRANSACTION_CONTENT, F.lit(-1).alias("copy"))
+        after = wh.read(TRANSACTIONS).where(touched).select(*TRANSACTION_CONTENT, F.lit(1).alias("copy"))
+        both = before.unionAll(after).groupBy(*TRANSACTION_CONTENT).agg(F.sum("copy").alias("copies"))
+        change = F.when(F.col("copies") > 0, "added").otherwise("removed").alias("change")
+        changed = both.where("copies <> 0").select(change, *TRANSACTION_CONTENT, F.abs("copies").alias("copies"))
+        with short_reads(wh.spark):
+            return changed.checkpoint()
+    finally:
+        wh.drop_staged(earlier)
