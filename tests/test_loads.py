@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.fixtures import CLIENTS_CSV, PRODUCTS_CSV, STORES_CSV, extract_lines, feed_lines
+from tillflow import session
 from tillflow.operators.quality import MissingAccounts, require_accounts_by_date
 from tillflow.plans import audit, loads, reload
 from tillflow.plans.warehouse import Warehouse
@@ -106,6 +108,25 @@ def test_daily_append_and_repeatable_reloads(spark, with_clients):
     assert content(wh.read(TRANSACTIONS)) == once
 
 
+def test_a_day_is_read_by_many_tasks(spark, with_clients, scratch, monkeypatch):
+    """A day's lines stand together in the feed, so one task would read them all."""
+    monkeypatch.setattr(session, "READ_BYTES", "1k")
+    feed_lines(spark).repartition(6).write.parquet(f"{scratch}/feed")
+    tasks = []
+    save = DataFrameWriter.saveAsTable
+
+    def noted(self, name, *args, **options):
+        tasks.append(spark.read.parquet(f"{scratch}/feed").rdd.getNumPartitions())
+        return save(self, name, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", noted)
+    monkeypatch.setattr(loads, "link_feed", lambda feed, *rest, link=loads.link_feed: (
+        tasks.append(feed.rdd.getNumPartitions()) or link(feed, *rest)
+    ))
+    loads.load_transactions_daily(with_clients, spark.read.parquet(f"{scratch}/feed"), "2023-11-25", at(1))
+    assert len(tasks) == 2 and min(tasks) >= 6
+
+
 def test_dedup_ignores_the_stamp_and_keeps_the_earliest(spark, with_clients):
     wh = with_clients
     lines = feed_lines(spark)
