@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.fixtures import CLIENTS_CSV, PRODUCTS_CSV, STORES_CSV, extract_lines, feed_lines
 from tillflow import session
 from tillflow.operators.quality import MissingAccounts, require_accounts_by_date
-from tillflow.plans import audit, loads, reload
+from tillflow.plans import audit, loads, reload, warehouse
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import CLIENTS, PRODUCTS, STORES, TRANSACTIONS
 from tillflow.session import unique_suffix
@@ -127,6 +127,20 @@ def test_a_day_is_read_by_many_tasks(spark, with_clients, scratch, monkeypatch):
     assert len(tasks) == 2 and min(tasks) >= 6
 
 
+def test_staged_files_stay_short(spark, wh, monkeypatch):
+    """A task sorts the rows of a staged file, so more rows make more files, not longer ones."""
+    monkeypatch.setattr(warehouse, "STAGED_FILE_ROWS", 10)
+    rows = spark.range(0, 45, 1, 1).select(
+        *[F.lit(None).cast(kind).alias(name) for name, kind in TRANSACTIONS.columns if name != "quantity"],
+        F.col("id").alias("quantity"),
+    )
+    staged = wh.stage(rows, TRANSACTIONS)
+    sizes = spark.table(staged).groupBy(F.col("_metadata.file_path")).count()
+    assert sorted(row["count"] for row in sizes.collect()) == [5, 10, 10, 10, 10]
+    wh.append(staged, TRANSACTIONS)
+    assert sorted(row.quantity for row in wh.read(TRANSACTIONS).collect()) == list(range(45))
+
+
 def test_dedup_ignores_the_stamp_and_keeps_the_earliest(spark, with_clients):
     wh = with_clients
     lines = feed_lines(spark)
